@@ -27,11 +27,13 @@ from ratingcast.operators.cleaning import KEY, request_keys
 from ratingcast.operators.similarity import (
     PAIR,
     candidate_neighbors,
+    movie_hot_keys,
     needed_co_ratings,
     needed_user_pairs,
     pearson_similarity,
 )
 from ratingcast.operators.stats import leave_one_out_expr, user_rating_stats
+from ratingcast.sources.storage import materialize
 
 
 def neighbor_contributions(
@@ -137,17 +139,26 @@ def finish_predictions_compat(
 def neighbor_model_parts(
     train: DataFrame, requests: DataFrame, hot_rows: int | None = None
 ) -> dict[str, DataFrame]:
-    """The intermediate relations of the neighbour model, keyed by name."""
+    """The intermediate relations of the neighbour model, keyed by name.
+
+    The training set feeds five branches, so it is materialised once in the shared
+    checkpoint folder; the branches then read the written copy.
+    """
+    train = materialize(train)
     stats = user_rating_stats(train)
-    candidates = candidate_neighbors(train, requests, hot_rows)
+    hot = movie_hot_keys(train, hot_rows)
+    candidates = candidate_neighbors(train, requests, hot)
     pairs = needed_user_pairs(candidates)
-    similarities = pearson_similarity(needed_co_ratings(train, pairs, hot_rows))
+    co = needed_co_ratings(train, pairs, hot)
+    similarities = pearson_similarity(co)
     contributions = neighbor_contributions(candidates, similarities, stats)
     weighted = weighted_predictions(contributions, stats)
     return {
+        "train": train,
         "stats": stats,
         "candidates": candidates,
         "pairs": pairs,
+        "co_ratings": co,
         "similarities": similarities,
         "contributions": contributions,
         "weighted": weighted,

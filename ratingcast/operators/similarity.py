@@ -4,14 +4,19 @@ For a request (u, i) the neighbour model needs the weight w(u, v) of every user
 rated i. A weight is the Pearson correlation of u's and v's ratings over the movies
 both rated (their co-ratings), each side centred on its own mean over those movies.
 
-The self join on movie is the expensive step: a movie with n raters yields n(n - 1)
-co-rating rows. Two things keep it in check:
+Co-ratings of the needed pairs are built in two parts, split by movie popularity:
 
-* Only what requests need is joined. The left side is restricted to requesting users
-  and the right side to users who are somebody's candidate neighbour, before the join;
-  Catalyst will not push the later semi join below the self join on its own.
-* Hot movies are salted (see ``skew.salted_join``), so a featured movie's quadratic
-  output is spread over many tasks.
+* Ordinary movies (at most ``hot_rows`` raters) use the movie self join, restricted on
+  the left to requesting users and filtered to the needed pairs. Each movie's work is
+  bounded by ``hot_rows`` squared, and on sparse data this enumerates only triples that
+  really exist.
+* Hot movies never enter a self join. Each needed pair meets u's ratings of hot movies
+  (at most one row per hot movie) and probes v's rating of the same movie by the unique
+  (user, movie) key. A featured movie rated by most users therefore costs one probe
+  per needed pair instead of all pairs of its raters.
+
+The candidate join (requests to the raters of their movie) salts hot movies; see
+``skew.salted_join``.
 
 The correlation is one hash aggregation of six running sums per pair (map-side
 combined), not a grouped list or a second pass. ``corr`` is not used: it raises on a
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingcast.operators.cleaning import KEY, request_keys
-from ratingcast.operators.skew import hot_rows_setting, salted_join
+from ratingcast.operators.skew import hot_keys, hot_rows_setting, salted_join
 
 PAIR = ["user_id", "neighbor_id"]
 
@@ -32,13 +37,6 @@ PAIR = ["user_id", "neighbor_id"]
 # term is floating-point residue of a true zero and is treated as 0.
 RELATIVE_ZERO = 1e-12
 
-CO_RATINGS_SQL = """
-SELECT a.user_id, b.user_id AS neighbor_id, a.movie_id,
-       a.rating AS user_rating, b.rating AS neighbor_rating
-FROM training_ratings a JOIN training_ratings b
-  ON a.movie_id = b.movie_id AND a.user_id <> b.user_id
-"""
-
 CANDIDATE_NEIGHBORS_SQL = """
 SELECT q.user_id, q.movie_id, t.user_id AS neighbor_id, t.rating AS neighbor_rating
 FROM (SELECT DISTINCT user_id, movie_id FROM requests) q
@@ -51,9 +49,11 @@ FROM ({CANDIDATE_NEIGHBORS_SQL}) c GROUP BY user_id, neighbor_id
 """
 
 NEEDED_CO_RATINGS_SQL = f"""
-SELECT co.* FROM ({CO_RATINGS_SQL}) co
-WHERE (co.user_id, co.neighbor_id) IN
-      (SELECT user_id, neighbor_id FROM ({CANDIDATE_NEIGHBORS_SQL}) c)
+SELECT p.user_id, p.neighbor_id, a.movie_id,
+       a.rating AS user_rating, b.rating AS neighbor_rating
+FROM (SELECT DISTINCT user_id, neighbor_id FROM ({CANDIDATE_NEIGHBORS_SQL}) c) p
+JOIN training_ratings a ON a.user_id = p.user_id
+JOIN training_ratings b ON b.user_id = p.neighbor_id AND b.movie_id = a.movie_id
 """
 
 # Pearson weight from the six one-pass sums n, sx, sy, sxx, syy, sxy (DuckDB form).
@@ -81,7 +81,6 @@ FROM (SELECT user_id, neighbor_id, count(*) AS n,
 
 
 USER_SIMILARITIES_SQL = pearson_sql(NEEDED_CO_RATINGS_SQL)
-PEARSON_ALL_PAIRS_SQL = pearson_sql(CO_RATINGS_SQL)
 
 CO_RATED_MEANS_SQL = f"""
 SELECT user_id, neighbor_id, count(*) AS n_common,
@@ -108,38 +107,26 @@ def _as_neighbor_side(train: DataFrame) -> DataFrame:
     )
 
 
-def _co_join(users: DataFrame, neighbors: DataFrame, hot_rows: int) -> DataFrame:
-    """Self join on movie of a user side and a neighbour side, u != v, hot movies salted.
-
-    The neighbour side is the one salted (split); the user side is copied per salt.
-    """
-    joined = salted_join(
-        neighbors, users, "movie_id", F.col("neighbor_id"), hot_rows
-    ).where(F.col("user_id") != F.col("neighbor_id"))
-    return joined.select(*PAIR, "movie_id", "user_rating", "neighbor_rating")
-
-
-def co_ratings(train: DataFrame, hot_rows: int | None = None) -> DataFrame:
-    """Every ordered pair of distinct users who rated the same movie, with both ratings.
-
-    This is the full quadratic self join; prefer ``needed_co_ratings`` for prediction.
-    """
-    hot_rows = hot_rows_setting(train.sparkSession, hot_rows)
-    return _co_join(_as_user_side(train), _as_neighbor_side(train), hot_rows)
+def movie_hot_keys(train: DataFrame, hot_rows: int | None = None) -> DataFrame | None:
+    """Movies rated by more than ``hot_rows`` users in ``train``, with salt counts."""
+    return hot_keys(train, "movie_id", hot_rows_setting(train.sparkSession, hot_rows))
 
 
 def candidate_neighbors(
-    train: DataFrame, requests: DataFrame, hot_rows: int | None = None
+    train: DataFrame, requests: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:
-    """For each distinct request (u, i), every other user v who rated i in training."""
-    hot_rows = hot_rows_setting(train.sparkSession, hot_rows)
+    """For each distinct request (u, i), every other user v who rated i in training.
+
+    ``hot`` is the movie hot-key table of ``train`` (see ``movie_hot_keys``): the raters
+    of a hot movie are split over several tasks and its requests copied to each.
+    """
     return (
         salted_join(
             _as_neighbor_side(train),
             request_keys(requests),
             "movie_id",
             F.col("neighbor_id"),
-            hot_rows,
+            hot,
         )
         .where(F.col("user_id") != F.col("neighbor_id"))
         .select("user_id", "movie_id", "neighbor_id", "neighbor_rating")
@@ -153,23 +140,42 @@ def needed_user_pairs(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_requests"))
 
 
+def _ordinary_co_ratings(
+    train: DataFrame, pairs: DataFrame, request_users: DataFrame
+) -> DataFrame:
+    users = _as_user_side(train).join(request_users, "user_id", "left_semi")
+    co = users.join(_as_neighbor_side(train), "movie_id").where(
+        F.col("user_id") != F.col("neighbor_id")
+    )
+    return co.join(pairs, PAIR, "left_semi")
+
+
+def _hot_co_ratings(train_hot: DataFrame, pairs: DataFrame) -> DataFrame:
+    with_hot = pairs.join(_as_user_side(train_hot), "user_id")
+    return with_hot.join(_as_neighbor_side(train_hot), ["neighbor_id", "movie_id"])
+
+
 def needed_co_ratings(
-    train: DataFrame, pairs: DataFrame, hot_rows: int | None = None
+    train: DataFrame, pairs: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:
-    """Co-ratings of exactly the given (user, neighbour) pairs.
+    """Co-ratings (u != v) of exactly the given (user, neighbour) pairs.
 
-    Both sides are cut down before the self join: users to those that appear as
-    ``user_id`` of a pair, neighbours to those that appear as ``neighbor_id``.
+    ``hot`` is the movie hot-key table of ``train`` (see ``movie_hot_keys``); the hot
+    movies' co-ratings come from pair-driven probes, the rest from the bounded self join.
     """
-    hot_rows = hot_rows_setting(train.sparkSession, hot_rows)
-    users = _as_user_side(train).join(
-        pairs.select("user_id").distinct(), "user_id", "left_semi"
-    )
-    neighbors = _as_neighbor_side(train).join(
-        pairs.select("neighbor_id").distinct(), "neighbor_id", "left_semi"
+    pair_keys = pairs.select(*PAIR).where(F.col("user_id") != F.col("neighbor_id"))
+    request_users = pair_keys.select("user_id").distinct()
+    columns = [*PAIR, "movie_id", "user_rating", "neighbor_rating"]
+    if hot is None:
+        return _ordinary_co_ratings(train, pair_keys, request_users).select(*columns)
+    hot_movies = F.broadcast(hot.select("movie_id"))
+    ordinary = train.join(hot_movies, "movie_id", "left_anti")
+    popular = train.join(hot_movies, "movie_id", "left_semi")
+    return (
+        _ordinary_co_ratings(ordinary, pair_keys, request_users)
+        .select(*columns)
+        .unionByName(_hot_co_ratings(popular, pair_keys).select(*columns))
     )
-    co = _co_join(users, neighbors, hot_rows)
-    return co.join(pairs.select(*PAIR), PAIR, "left_semi")
 
 
 def pair_sums(co: DataFrame) -> DataFrame:
@@ -215,13 +221,9 @@ def user_similarities(
     train: DataFrame, requests: DataFrame, hot_rows: int | None = None
 ) -> DataFrame:
     """Weights for exactly the pairs the neighbour predictions need."""
-    pairs = needed_user_pairs(candidate_neighbors(train, requests, hot_rows))
-    return pearson_similarity(needed_co_ratings(train, pairs, hot_rows))
-
-
-def pearson_all_pairs(train: DataFrame, hot_rows: int | None = None) -> DataFrame:
-    """Weights of every ordered pair sharing a movie: the full quadratic set."""
-    return pearson_similarity(co_ratings(train, hot_rows))
+    hot = movie_hot_keys(train, hot_rows)
+    pairs = needed_user_pairs(candidate_neighbors(train, requests, hot))
+    return pearson_similarity(needed_co_ratings(train, pairs, hot))
 
 
 def co_rating_lists(co: DataFrame) -> DataFrame:
@@ -266,10 +268,8 @@ __all__ = [
     "centered_co_ratings",
     "co_rated_means",
     "co_rating_lists",
-    "co_ratings",
     "needed_co_ratings",
     "needed_user_pairs",
-    "pearson_all_pairs",
     "pearson_similarity",
     "user_similarities",
 ]

@@ -35,18 +35,26 @@ def hot_rows_setting(spark: SparkSession, hot_rows: int | None = None) -> int:
     return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
     """Keys of ``df`` with more than ``hot_rows`` rows and their salt counts.
 
-    At most ``MAX_HOT_KEYS`` rows (the largest keys), so the result may be broadcast.
+    The per-key counts are a partial aggregation; only the at most ``MAX_HOT_KEYS``
+    largest keys reach the driver, so the returned local table has a fixed size bound
+    and is safe to broadcast. Returns None when no key is hot, so callers can keep a
+    plain join.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return (
+    rows = (
         counts.where(F.col("_n") > hot_rows)
         .orderBy(F.col("_n").desc(), F.col(key))
         .limit(MAX_HOT_KEYS)
         .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
+        .collect()
     )
+    if not rows:
+        return None
+    key_type = df.schema[key].dataType.simpleString()
+    return df.sparkSession.createDataFrame(rows, f"{key} {key_type}, _salts int")
 
 
 def salted_join(
@@ -54,18 +62,21 @@ def salted_join(
     small: DataFrame,
     key: str,
     salt_by: Column,
-    hot_rows: int,
+    hot: DataFrame | None,
     how: str = "inner",
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the hot keys of ``big`` spread over tasks.
 
-    ``salt_by`` is a column of ``big`` that varies within a key (e.g. the user id), used
-    to pick each big row's salt. ``how`` may be any join that keeps ``big`` on the left
-    and does not need unmatched rows of ``small`` (inner, left, left_semi, left_anti).
+    ``hot`` comes from ``hot_keys`` (None means a plain join). ``salt_by`` is a column
+    of ``big`` that varies within a key (e.g. the user id), used to pick each big row's
+    salt. ``how`` may be any join that keeps ``big`` on the left and does not need
+    unmatched rows of ``small`` (inner, left, left_semi, left_anti).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
-    hot = F.broadcast(hot_keys(big, key, hot_rows))
+    if hot is None:
+        return big.join(small, key, how)
+    hot = F.broadcast(hot)
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     big_s = (
         big.join(hot, key, "left")

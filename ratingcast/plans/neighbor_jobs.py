@@ -21,9 +21,6 @@ from ratingcast.operators.similarity import (
     centered_co_ratings,
     co_rated_means,
     co_rating_lists,
-    co_ratings,
-    needed_co_ratings,
-    pearson_all_pairs,
 )
 from ratingcast.sources.tables import read_table
 
@@ -99,12 +96,6 @@ def _train_and_requests(spark: SparkSession, data_dir: str):
     return training_ratings(current, requests), requests
 
 
-def co_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All co-ratings of the training ratings (the full quadratic self join)."""
-    train, _ = _train_and_requests(spark, data_dir)
-    return co_ratings(train)
-
-
 def candidate_neighbors_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other rater of each requested movie."""
     train, requests = _train_and_requests(spark, data_dir)
@@ -119,8 +110,7 @@ def needed_user_pairs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _needed_co(spark: SparkSession, data_dir: str) -> DataFrame:
     train, requests = _train_and_requests(spark, data_dir)
-    pairs = neighbor_model_parts(train, requests)["pairs"]
-    return needed_co_ratings(train, pairs)
+    return neighbor_model_parts(train, requests)["co_ratings"]
 
 
 def needed_co_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +133,6 @@ def centered_co_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return centered_co_ratings(_needed_co(spark, data_dir))
 
 
-def pearson_all_pairs_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson weight of every ordered pair sharing a training movie."""
-    train, _ = _train_and_requests(spark, data_dir)
-    return pearson_all_pairs(train)
-
-
 def neighbor_contributions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request and weighted neighbour: weight, deviation, contribution."""
     train, requests = _train_and_requests(spark, data_dir)
