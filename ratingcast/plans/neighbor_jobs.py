@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingcast.operators import sets
 from ratingcast.operators.cleaning import current_ratings
 from ratingcast.operators.evaluation import evaluation_report
 from ratingcast.operators.holdout import training_ratings
@@ -143,3 +144,27 @@ def weighted_predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw weighted predictions before clamping and fallback."""
     train, requests = _train_and_requests(spark, data_dir)
     return neighbor_model_parts(train, requests)["weighted"].drop("signed_weight_sum")
+
+
+def user_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set of movies each user has rated (current ratings)."""
+    current, _ = load_current_and_requests(spark, data_dir)
+    return sets.user_movie_sets(current)
+
+
+def common_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each needed pair, the movies both users rated in training."""
+    train, requests = _train_and_requests(spark, data_dir)
+    parts = neighbor_model_parts(train, requests)
+    return sets.common_movies(parts["pairs"], parts["co_ratings"])
+
+
+def ratings_of_requested_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current ratings of any requested movie."""
+    return sets.ratings_of_requested_movies(*load_current_and_requests(spark, data_dir))
+
+
+def movie_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: raters, co-rating rows, requests and candidate rows."""
+    train, requests = _train_and_requests(spark, data_dir)
+    return sets.movie_fanout(train, requests)
