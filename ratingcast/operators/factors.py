@@ -41,7 +41,7 @@ ALS_SEED = 42
 FACTOR_DOT_PREDICTIONS_SQL = """
 SELECT u.model_id, q.user_id, q.movie_id,
        list_sum(list_transform(list_zip(u.features, m.features),
-                               x -> CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE))) AS prediction
+                               lambda x: CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE))) AS prediction
 FROM (SELECT DISTINCT user_id, movie_id FROM requests) q
 JOIN user_factors u ON u.user_id = q.user_id
 JOIN movie_factors m ON m.model_id = u.model_id AND m.movie_id = q.movie_id
@@ -59,13 +59,13 @@ SELECT s.model_id, s.rank,
        count(*) FILTER (WHERE f.side = 'm') AS n_movie_vectors,
        count(*) FILTER (WHERE f.side IS NOT NULL AND (s.rank IS NULL OR len(f.features) <> s.rank
                         OR list_count(f.features) < len(f.features)
-                        OR list_bool_or(list_transform(f.features, x -> isnan(x))))) AS n_bad_vectors,
+                        OR list_bool_or(list_transform(f.features, lambda x: isnan(x))))) AS n_bad_vectors,
        coalesce(s.rank > 0, false)
          AND count(*) FILTER (WHERE f.side = 'u') > 0
          AND count(*) FILTER (WHERE f.side = 'm') > 0
          AND count(*) FILTER (WHERE f.side IS NOT NULL AND (s.rank IS NULL OR len(f.features) <> s.rank
                         OR list_count(f.features) < len(f.features)
-                        OR list_bool_or(list_transform(f.features, x -> isnan(x))))) = 0 AS loadable
+                        OR list_bool_or(list_transform(f.features, lambda x: isnan(x))))) = 0 AS loadable
 FROM s LEFT JOIN f USING (model_id)
 GROUP BY s.model_id, s.rank
 """

@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingcast.operators.cleaning import KEY, distinct_requests, request_keys
+from ratingcast.operators.cleaning import (
+    CURRENT_RATINGS_SQL,
+    KEY,
+    distinct_requests,
+    request_keys,
+)
 
 TRAINING_RATINGS_SQL = """
 SELECT c.user_id, c.movie_id, c.rating
@@ -18,6 +23,16 @@ WHERE NOT EXISTS (SELECT 1 FROM requests q
                   WHERE q.user_id = c.user_id AND q.movie_id = c.movie_id)
 """
 
+def over_base_views(sql: str) -> str:
+    """Wrap a DuckDB query so it can name ``current_ratings`` and ``training_ratings``
+    over views of the raw ``ratings`` and ``requests`` tables."""
+    return f"""
+WITH current_ratings AS ({CURRENT_RATINGS_SQL}),
+     training_ratings AS ({TRAINING_RATINGS_SQL})
+SELECT * FROM ({sql}) result
+"""
+
+
 REQUESTS_WITH_TRUTH_SQL = """
 SELECT q.user_id, q.movie_id, c.rating
 FROM (SELECT DISTINCT user_id, movie_id FROM requests) q

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from ratingcast.functions import clamp, safe_divide
 from ratingcast.operators.cleaning import KEY, request_keys
 from ratingcast.operators.similarity import (
+    CANDIDATE_NEIGHBORS_SQL,
     PAIR,
+    USER_SIMILARITIES_SQL,
     candidate_neighbors,
     movie_hot_keys,
     needed_co_ratings,
@@ -36,6 +38,68 @@ from ratingcast.operators.stats import leave_one_out_expr, user_rating_stats
 from ratingcast.sources.storage import materialize
 
 
+# DuckDB forms of the neighbour model over ``requests`` and ``training_ratings`` views.
+_NEIGHBOR_BASE_SQL = f"""
+  q AS (SELECT DISTINCT user_id, movie_id FROM requests),
+  stats AS (SELECT user_id, sum(rating) AS s, count(*) AS n, sum(rating) / count(*) AS m
+            FROM training_ratings GROUP BY user_id),
+  sim AS ({USER_SIMILARITIES_SQL}),
+  contrib AS (
+    SELECT c.user_id, c.movie_id, c.neighbor_id, w.weight,
+           c.neighbor_rating - (st.s - c.neighbor_rating) / (st.n - 1) AS deviation
+    FROM ({CANDIDATE_NEIGHBORS_SQL}) c
+    JOIN sim w USING (user_id, neighbor_id)
+    JOIN stats st ON st.user_id = c.neighbor_id),
+  agg AS (SELECT user_id, movie_id, count(*) AS nn, sum(abs(weight)) AS ws,
+                 sum(weight * deviation) AS cs, sum(weight) AS sws
+          FROM contrib GROUP BY user_id, movie_id)"""
+
+NEIGHBOR_CONTRIBUTIONS_SQL = f"""
+WITH {_NEIGHBOR_BASE_SQL}
+SELECT user_id, movie_id, neighbor_id, weight, deviation, weight * deviation AS contribution
+FROM contrib
+"""
+
+WEIGHTED_PREDICTIONS_SQL = f"""
+WITH {_NEIGHBOR_BASE_SQL}
+SELECT a.user_id, a.movie_id, a.nn AS n_neighbors, a.ws AS weight_sum,
+       a.cs AS contribution_sum, st.m AS user_mean,
+       CASE WHEN a.ws > 0 THEN st.m + a.cs / a.ws END AS raw_prediction
+FROM agg a JOIN stats st USING (user_id)
+"""
+
+USER_CF_PREDICTIONS_SQL = f"""
+WITH {_NEIGHBOR_BASE_SQL}
+SELECT q.user_id, q.movie_id,
+       CASE WHEN a.ws > 0 THEN greatest(0.0, least(5.0, st.m + a.cs / a.ws))
+            ELSE st.m END AS prediction,
+       CASE WHEN a.ws > 0 THEN 'model' WHEN st.m IS NOT NULL THEN 'user_mean'
+            ELSE 'none' END AS source
+FROM q LEFT JOIN agg a USING (user_id, movie_id) LEFT JOIN stats st USING (user_id)
+"""
+
+USER_CF_PREDICTIONS_COMPAT_SQL = f"""
+WITH {_NEIGHBOR_BASE_SQL}
+SELECT q.user_id, q.movie_id,
+       CASE WHEN a.nn IS NULL THEN st.m
+            WHEN (CASE WHEN a.nn = 1 THEN a.sws ELSE a.ws END) = 0 THEN -1.0
+            ELSE greatest(0.0, least(5.0,
+                 st.m + a.cs / (CASE WHEN a.nn = 1 THEN a.sws ELSE a.ws END))) END AS prediction
+FROM q LEFT JOIN agg a USING (user_id, movie_id) JOIN stats st USING (user_id)
+"""
+
+USER_CF_REQUEST_CASES_SQL = f"""
+WITH {_NEIGHBOR_BASE_SQL}
+SELECT q.user_id, q.movie_id, coalesce(a.nn, 0) AS n_neighbors, a.ws AS weight_sum,
+       CASE WHEN st.m IS NULL THEN 'cold_user'
+            WHEN a.nn IS NULL THEN 'no_neighbour'
+            WHEN a.ws = 0 THEN 'all_weights_zero'
+            WHEN a.nn = 1 AND a.sws < 0 THEN 'lone_negative'
+            ELSE 'ordinary' END AS request_case
+FROM q LEFT JOIN agg a USING (user_id, movie_id) LEFT JOIN stats st USING (user_id)
+"""
+
+
 def neighbor_contributions(
     candidates: DataFrame, similarities: DataFrame, stats: DataFrame
 ) -> DataFrame:

@@ -18,6 +18,33 @@ from ratingcast.sources.tables import read_table
 
 DEFAULT_SAVED_MODEL = "mf-2026-06-r2"
 
+ALS_COVERAGE_SQL = """
+WITH q AS (SELECT DISTINCT user_id, movie_id FROM requests),
+     u AS (SELECT user_id, sum(rating) / count(*) AS m FROM training_ratings GROUP BY user_id),
+     i AS (SELECT DISTINCT movie_id FROM training_ratings)
+SELECT q.user_id, q.movie_id,
+       CASE WHEN u.m IS NOT NULL AND i.movie_id IS NOT NULL THEN 'model'
+            WHEN u.m IS NOT NULL THEN 'user_mean' ELSE 'none' END AS source,
+       CASE WHEN u.m IS NOT NULL AND i.movie_id IS NULL THEN u.m END AS fallback
+FROM q LEFT JOIN u USING (user_id) LEFT JOIN i USING (movie_id)
+"""
+
+
+def score_with_saved_model_sql(model_id: str = DEFAULT_SAVED_MODEL) -> str:
+    """DuckDB form of ``score_with_saved_model`` for one (loadable) model."""
+    return f"""
+WITH q AS (SELECT DISTINCT user_id, movie_id FROM requests),
+     d AS (SELECT user_id, movie_id, prediction
+           FROM ({factors.FACTOR_DOT_PREDICTIONS_SQL}) x WHERE model_id = '{model_id}'),
+     u AS (SELECT user_id, sum(rating) / count(*) AS m FROM training_ratings GROUP BY user_id)
+SELECT q.user_id, q.movie_id,
+       CASE WHEN d.prediction IS NOT NULL THEN greatest(0.0, least(5.0, d.prediction))
+            ELSE u.m END AS prediction,
+       CASE WHEN d.prediction IS NOT NULL THEN 'model' WHEN u.m IS NOT NULL THEN 'user_mean'
+            ELSE 'none' END AS source
+FROM q LEFT JOIN d USING (user_id, movie_id) LEFT JOIN u USING (user_id)
+"""
+
 
 def coverage_frame(train: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct requests with the user's training mean and whether the movie is known.

@@ -8,11 +8,14 @@ source (typed tables, parsed text files, a stand-in derived from other tables).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingcast.operators import sets
 from ratingcast.operators.cleaning import current_ratings
 from ratingcast.operators.evaluation import evaluation_report
+from ratingcast.operators.cleaning import request_keys
 from ratingcast.operators.holdout import training_ratings
+from ratingcast.operators.stats import user_rating_stats
 from ratingcast.operators.neighbors import (
     neighbor_model_parts,
     predict_user_cf,
@@ -168,3 +171,14 @@ def movie_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie: raters, co-rating rows, requests and candidate rows."""
     train, requests = _train_and_requests(spark, data_dir)
     return sets.movie_fanout(train, requests)
+
+
+def user_mean_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report of the baseline that predicts every request by the user's training mean."""
+    current, requests = load_current_and_requests(spark, data_dir)
+    train = training_ratings(current, requests)
+    means = user_rating_stats(train).select(
+        "user_id", F.col("rating_mean").alias("prediction")
+    )
+    predictions = request_keys(requests).join(means, "user_id", "left")
+    return evaluation_report(predictions, current)
