@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +40,13 @@ DEFAULT_SAVED_MODEL = "mf-2026-06-r2"
 def read_stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Stream the Parquet table ``<base>/<name>.parquet`` (a folder or a single file)."""
     path = table_path(base, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if os.path.isdir(path):
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", 1)
+    if not single_file:
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def source_token(path: str) -> str:
@@ -64,9 +67,11 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 
 def _read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if not os.path.isdir(root):
+    """All batch folders under ``root``; empty before the first batch is written."""
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
 
 
 # -- scoring requests with a saved model -------------------------------------------------
