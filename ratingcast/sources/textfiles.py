@@ -25,7 +25,7 @@ PREDICTION_HEADER = "UserId,MovieId,Pred_rating "
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) for every line of the text files at ``path``."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     content = F.col("value")
     # A final '\n' ends the last line; it does not start an empty one.
     body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)"))

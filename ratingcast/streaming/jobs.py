@@ -68,10 +68,12 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def _read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch folders under ``root``; empty before the first batch is written."""
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(root)
+        # The batch folders also appear as a partition column; keep the logged columns.
+        return spark.read.schema(schema).parquet(root).select(*empty.columns)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return empty
 
 
 # -- scoring requests with a saved model -------------------------------------------------
