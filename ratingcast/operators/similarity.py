@@ -88,6 +88,22 @@ SELECT user_id, neighbor_id, count(*) AS n_common,
 FROM ({NEEDED_CO_RATINGS_SQL}) co GROUP BY user_id, neighbor_id
 """
 
+CO_RATING_LISTS_SQL = f"""
+SELECT user_id, neighbor_id,
+       list_sort(list({{'movie_id': movie_id, 'user_rating': user_rating,
+                        'neighbor_rating': neighbor_rating}})) AS co_ratings
+FROM ({NEEDED_CO_RATINGS_SQL}) co GROUP BY user_id, neighbor_id
+"""
+
+COMMON_MOVIES_SQL = f"""
+SELECT p.user_id, p.neighbor_id,
+       coalesce(list_sort(list(co.movie_id) FILTER (WHERE co.movie_id IS NOT NULL)),
+                []::BIGINT[]) AS movies
+FROM (SELECT DISTINCT user_id, neighbor_id FROM ({CANDIDATE_NEIGHBORS_SQL}) c) p
+LEFT JOIN ({NEEDED_CO_RATINGS_SQL}) co USING (user_id, neighbor_id)
+GROUP BY p.user_id, p.neighbor_id
+"""
+
 CENTERED_CO_RATINGS_SQL = f"""
 SELECT co.*, co.user_rating - m.user_mean AS user_dev,
        co.neighbor_rating - m.neighbor_mean AS neighbor_dev

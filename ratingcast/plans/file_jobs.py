@@ -28,6 +28,30 @@ from ratingcast.sources.tables import read_table
 from ratingcast.sources.textfiles import read_text_lines, write_prediction_text
 
 
+OVERRIDE_RATINGS_FROM_FILES_SQL = f"""
+WITH p AS ({ingest.INGEST_RATING_FILES_SQL})
+SELECT user_id, movie_id, rating, 'file' AS origin FROM p
+UNION ALL
+SELECT c.user_id, c.movie_id, c.rating, 'feed' AS origin FROM current_ratings c
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = c.user_id AND p.movie_id = c.movie_id)
+"""
+
+
+def over_file_inputs(sql: str) -> str:
+    """DuckDB query over the parsed uploads: ``current_ratings`` are the ingested rating
+    lines, ``requests`` the ingested request pairs, ``training_ratings`` the rest."""
+    return f"""
+WITH current_ratings AS (
+       SELECT user_id, movie_id, rating FROM ({ingest.INGEST_RATING_FILES_SQL}) r),
+     requests AS (SELECT user_id, movie_id FROM ({ingest.INGEST_REQUEST_FILES_SQL}) q),
+     training_ratings AS (
+       SELECT c.user_id, c.movie_id, c.rating FROM current_ratings c
+       WHERE NOT EXISTS (SELECT 1 FROM requests q
+                         WHERE q.user_id = c.user_id AND q.movie_id = c.movie_id))
+SELECT * FROM ({sql}) result
+"""
+
+
 def _rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_lines").select(*ingest.LINE_COLUMNS)
 
