@@ -70,7 +70,9 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_aggs(scored_flag: F.Column) -> list[F.Column]:
+def bucket_aggregates(scored_flag: F.Column) -> list[F.Column]:
+    """Aggregates of one report: a count per bucket, the squared-error sum and the
+    number of scored rows, counting only rows where ``scored_flag`` holds."""
     diff = F.col("rating") - F.col("prediction")
     bucket = error_bucket(F.abs(diff))
     aggs = [
@@ -82,7 +84,8 @@ def _bucket_aggs(scored_flag: F.Column) -> list[F.Column]:
     return aggs
 
 
-def _unpivot(agg: DataFrame, group: list[str]) -> DataFrame:
+def unpivot_report(agg: DataFrame, group: list[str]) -> DataFrame:
+    """Turn one row of ``bucket_aggregates`` per group into five report rows."""
     rows = F.array(
         *[
             F.struct(
@@ -110,10 +113,10 @@ def evaluation_report(
     frame = predictions.join(truth.select(*KEY, "rating"), KEY, "left")
     scored_flag = F.col("rating").isNotNull() & ~is_undefined("prediction")
     if group:
-        agg = frame.groupBy(*group).agg(*_bucket_aggs(scored_flag))
+        agg = frame.groupBy(*group).agg(*bucket_aggregates(scored_flag))
     else:
-        agg = frame.agg(*_bucket_aggs(scored_flag))
-    return _unpivot(agg, group)
+        agg = frame.agg(*bucket_aggregates(scored_flag))
+    return unpivot_report(agg, group)
 
 
 def error_histogram(

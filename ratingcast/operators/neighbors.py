@@ -33,6 +33,7 @@ from ratingcast.operators.similarity import (
     needed_co_ratings,
     needed_user_pairs,
     pearson_similarity,
+    probe_movies,
 )
 from ratingcast.operators.stats import leave_one_out_expr, user_rating_stats
 from ratingcast.sources.storage import materialize
@@ -206,14 +207,15 @@ def neighbor_model_parts(
     """The intermediate relations of the neighbour model, keyed by name.
 
     The training set feeds five branches, so it is materialised once in the shared
-    checkpoint folder; the branches then read the written copy.
+    checkpoint folder; the branches then read the written copy. ``hot_rows`` bounds the
+    rows of one movie handled in one task (salting and the self-join limit).
     """
     train = materialize(train)
     stats = user_rating_stats(train)
-    hot = movie_hot_keys(train, hot_rows)
-    candidates = candidate_neighbors(train, requests, hot)
-    pairs = needed_user_pairs(candidates)
-    co = needed_co_ratings(train, pairs, hot)
+    candidates = candidate_neighbors(train, requests, movie_hot_keys(train, hot_rows))
+    # The pairs feed both co-rating paths and size the probe threshold: written once.
+    pairs = materialize(needed_user_pairs(candidates))
+    co = needed_co_ratings(train, pairs, probe_movies(train, pairs, hot_rows))
     similarities = pearson_similarity(co)
     contributions = neighbor_contributions(candidates, similarities, stats)
     weighted = weighted_predictions(contributions, stats)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ratingcast.operators.cleaning import KEY, request_keys
 from ratingcast.operators.skew import hot_keys, hot_rows_setting, salted_join
+from ratingcast.sources.storage import materialize
 
 PAIR = ["user_id", "neighbor_id"]
 
@@ -128,6 +129,26 @@ def movie_hot_keys(train: DataFrame, hot_rows: int | None = None) -> DataFrame |
     return hot_keys(train, "movie_id", hot_rows_setting(train.sparkSession, hot_rows))
 
 
+def probe_movies(
+    train: DataFrame, pairs: DataFrame, hot_rows: int | None = None
+) -> DataFrame | None:
+    """Movies whose co-ratings are cheaper to probe pair by pair than to self join.
+
+    For a movie with n raters the self join emits n rows per requesting user who rated
+    it; probing emits one row per needed pair of that user. So a movie goes to the probe
+    path when n exceeds the average number of needed neighbours per requesting user, and
+    always when n exceeds ``hot_rows`` (which bounds every self-joined movie's work).
+    """
+    sizes = pairs.agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count_distinct("user_id").alias("n_users")
+    ).first()
+    if not sizes.n_pairs:
+        return None
+    per_user = max(1, sizes.n_pairs // sizes.n_users)
+    limit = min(hot_rows_setting(train.sparkSession, hot_rows), per_user)
+    return hot_keys(train, "movie_id", limit)
+
+
 def candidate_neighbors(
     train: DataFrame, requests: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:
@@ -159,7 +180,15 @@ def needed_user_pairs(candidates: DataFrame) -> DataFrame:
 def _ordinary_co_ratings(
     train: DataFrame, pairs: DataFrame, request_users: DataFrame
 ) -> DataFrame:
-    users = _as_user_side(train).join(request_users, "user_id", "left_semi")
+    # The join below multiplies its input by the movie's rater count, which adaptive
+    # execution cannot see when it sizes partitions from the input alone; an explicit
+    # partition count keeps the output spread over the configured parallelism.
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    users = (
+        _as_user_side(train)
+        .join(request_users, "user_id", "left_semi")
+        .repartition(parts, "movie_id")
+    )
     co = users.join(_as_neighbor_side(train), "movie_id").where(
         F.col("user_id") != F.col("neighbor_id")
     )
@@ -176,8 +205,8 @@ def needed_co_ratings(
 ) -> DataFrame:
     """Co-ratings (u != v) of exactly the given (user, neighbour) pairs.
 
-    ``hot`` is the movie hot-key table of ``train`` (see ``movie_hot_keys``); the hot
-    movies' co-ratings come from pair-driven probes, the rest from the bounded self join.
+    ``hot`` lists the movies to probe (see ``probe_movies``); their co-ratings come from
+    pair-driven probes, the rest from the bounded self join.
     """
     pair_keys = pairs.select(*PAIR).where(F.col("user_id") != F.col("neighbor_id"))
     request_users = pair_keys.select("user_id").distinct()
@@ -238,8 +267,10 @@ def user_similarities(
 ) -> DataFrame:
     """Weights for exactly the pairs the neighbour predictions need."""
     hot = movie_hot_keys(train, hot_rows)
-    pairs = needed_user_pairs(candidate_neighbors(train, requests, hot))
-    return pearson_similarity(needed_co_ratings(train, pairs, hot))
+    pairs = materialize(needed_user_pairs(candidate_neighbors(train, requests, hot)))
+    return pearson_similarity(
+        needed_co_ratings(train, pairs, probe_movies(train, pairs, hot_rows))
+    )
 
 
 def co_rating_lists(co: DataFrame) -> DataFrame:

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingcast.operators import sets
-from ratingcast.operators.cleaning import current_ratings
+from ratingcast.operators.cleaning import current_ratings, request_keys
 from ratingcast.operators.evaluation import evaluation_report
-from ratingcast.operators.cleaning import request_keys
 from ratingcast.operators.holdout import training_ratings
-from ratingcast.operators.stats import user_rating_stats
 from ratingcast.operators.neighbors import (
     neighbor_model_parts,
     predict_user_cf,
@@ -26,6 +24,7 @@ from ratingcast.operators.similarity import (
     co_rated_means,
     co_rating_lists,
 )
+from ratingcast.operators.stats import user_rating_stats
 from ratingcast.sources.tables import read_table
 
 

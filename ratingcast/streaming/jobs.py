@@ -25,12 +25,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingcast.functions import clamp, is_valid_rating
+from ratingcast.functions import clamp, is_undefined, is_valid_rating
 from ratingcast.operators import factors, ingest
 from ratingcast.operators.cleaning import KEY, current_ratings
-from ratingcast.operators.evaluation import _bucket_aggs, _unpivot
+from ratingcast.operators.evaluation import bucket_aggregates, unpivot_report
 from ratingcast.operators.stats import user_rating_stats
-from ratingcast.functions import is_undefined
 from ratingcast.sources.storage import work_dir
 from ratingcast.sources.tables import table_path
 
@@ -293,7 +292,7 @@ def run_report_table(spark: SparkSession, root: str) -> DataFrame:
     newest = log.groupBy("run_id").agg(
         F.max_by(F.struct(*cols), F.col("batch_id")).alias("s")
     )
-    return _unpivot(newest.select("run_id", *[F.col(f"s.{c}").alias(c) for c in cols]), ["run_id"])
+    return unpivot_report(newest.select("run_id", *[F.col(f"s.{c}").alias(c) for c in cols]), ["run_id"])
 
 
 def run_report_stream(
@@ -305,7 +304,7 @@ def run_report_stream(
     )
     frame = rows.join(truth.select(*KEY, "rating"), KEY, "left")
     scored = F.col("rating").isNotNull() & ~is_undefined("prediction")
-    agg = frame.groupBy("run_id").agg(*_bucket_aggs(scored))
+    agg = frame.groupBy("run_id").agg(*bucket_aggregates(scored))
     query = (
         agg.writeStream.outputMode("update")
         .foreachBatch(_report_batch(root))
