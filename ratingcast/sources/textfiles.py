@@ -1,9 +1,9 @@
 """Uploaded text files in, prediction text files out.
 
 ``read_text_lines`` turns a folder (or glob) of text files into one row per line with
-the file's path and the 1-based line number. Each file is read whole and split on
-'\\n' only, so a trailing CR stays part of its line, exactly as uploaded; a file is one
-task, which is the unit an upload arrives in.
+the file's path and the 1-based line number. Files are split into blocks like any large
+text input, so one huge upload is read by many tasks; only '\\n' ends a line, so a
+trailing CR stays part of its line, exactly as uploaded.
 
 ``write_prediction_text`` writes predictions under the header
 ``UserId,MovieId,Pred_rating `` (with its trailing space), rows in numeric user, movie,
@@ -24,16 +24,39 @@ PREDICTION_HEADER = "UserId,MovieId,Pred_rating "
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, line) for every line of the text files at ``path``."""
-    files = spark.read.text(path, wholetext=True)
-    content = F.col("value")
-    # A final '\n' ends the last line; it does not start an empty one.
-    body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)"))
-    body = body.otherwise(content)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    """(file_name, line_no, line) for every line of the text files at ``path``.
+
+    Files are read splittably, one task per file block, with '\n' as the only line
+    separator so a trailing CR stays part of its line. Within a block Spark returns
+    lines in file order; each line's number is its position in the block plus the line
+    count of the file's earlier blocks, taken from a table of one row per block.
+    """
+    raw = materialize(
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_mid"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = raw.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = blocks.select(
+        "file_name",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    line_no = F.col("_offset") + F.col("_mid") - F.col("_first") + 1
+    return raw.join(offsets, ["file_name", "_block"]).select(
+        "file_name", line_no.cast("long").alias("line_no"), "line"
+    )
 
 
 def number_lines(df: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:

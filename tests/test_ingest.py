@@ -83,3 +83,26 @@ def test_text_round_trip(spark, scratch):
         open(os.path.join(out, name)).read() for name in sorted(os.listdir(out)) if name.startswith("part-")
     )
     assert text.splitlines() == ["UserId,MovieId,Pred_rating ", "2,1,3.5", "10,1,4.0"]
+
+
+def test_line_numbers_across_file_blocks(spark, scratch):
+    # Tiny blocks force each file to be read by several tasks.
+    expected = {}
+    for k in range(2):
+        rows = [f"{i},{k},{i % 5}" + ("\r" if i % 7 == 0 else "") for i in range(1200)]
+        rows[3] = ""
+        with open(os.path.join(scratch, f"f{k}.csv"), "w", newline="") as f:
+            f.write("\n".join(rows) + "\n")
+        expected[f"f{k}.csv"] = rows
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_text_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.line
+    for name, rows in expected.items():
+        assert len(by_file[name]) == len(rows)
+        assert [by_file[name][i + 1] for i in range(len(rows))] == rows
