@@ -29,6 +29,7 @@ from ratingcast.operators.similarity import (
     PAIR,
     USER_SIMILARITIES_SQL,
     candidate_neighbors,
+    movie_counts,
     movie_hot_keys,
     needed_co_ratings,
     needed_user_pairs,
@@ -212,10 +213,11 @@ def neighbor_model_parts(
     """
     train = materialize(train)
     stats = user_rating_stats(train)
-    candidates = candidate_neighbors(train, requests, movie_hot_keys(train, hot_rows))
+    counts = movie_counts(train)
+    candidates = candidate_neighbors(train, requests, movie_hot_keys(train, hot_rows, counts))
     # The pairs feed both co-rating paths and size the probe threshold: written once.
     pairs = materialize(needed_user_pairs(candidates))
-    co = needed_co_ratings(train, pairs, probe_movies(train, pairs, hot_rows))
+    co = needed_co_ratings(train, pairs, probe_movies(train, pairs, hot_rows, counts))
     similarities = pearson_similarity(co)
     contributions = neighbor_contributions(candidates, similarities, stats)
     weighted = weighted_predictions(contributions, stats)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingcast.operators.cleaning import KEY, request_keys
-from ratingcast.operators.skew import hot_keys, hot_rows_setting, salted_join
+from ratingcast.operators.skew import hot_keys, hot_rows_setting, key_counts, salted_join
 from ratingcast.sources.storage import materialize
 
 PAIR = ["user_id", "neighbor_id"]
@@ -124,13 +124,24 @@ def _as_neighbor_side(train: DataFrame) -> DataFrame:
     )
 
 
-def movie_hot_keys(train: DataFrame, hot_rows: int | None = None) -> DataFrame | None:
+def movie_counts(train: DataFrame) -> DataFrame:
+    """Training raters per movie, written once: both hot-movie lists read it."""
+    return materialize(key_counts(train, "movie_id"))
+
+
+def movie_hot_keys(
+    train: DataFrame, hot_rows: int | None = None, counts: DataFrame | None = None
+) -> DataFrame | None:
     """Movies rated by more than ``hot_rows`` users in ``train``, with salt counts."""
-    return hot_keys(train, "movie_id", hot_rows_setting(train.sparkSession, hot_rows))
+    limit = hot_rows_setting(train.sparkSession, hot_rows)
+    return hot_keys(train, "movie_id", limit, counts)
 
 
 def probe_movies(
-    train: DataFrame, pairs: DataFrame, hot_rows: int | None = None
+    train: DataFrame,
+    pairs: DataFrame,
+    hot_rows: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame | None:
     """Movies whose co-ratings are cheaper to probe pair by pair than to self join.
 
@@ -146,7 +157,7 @@ def probe_movies(
         return None
     per_user = max(1, sizes.n_pairs // sizes.n_users)
     limit = min(hot_rows_setting(train.sparkSession, hot_rows), per_user)
-    return hot_keys(train, "movie_id", limit)
+    return hot_keys(train, "movie_id", limit, counts)
 
 
 def candidate_neighbors(
@@ -266,10 +277,11 @@ def user_similarities(
     train: DataFrame, requests: DataFrame, hot_rows: int | None = None
 ) -> DataFrame:
     """Weights for exactly the pairs the neighbour predictions need."""
-    hot = movie_hot_keys(train, hot_rows)
+    counts = movie_counts(train)
+    hot = movie_hot_keys(train, hot_rows, counts)
     pairs = materialize(needed_user_pairs(candidate_neighbors(train, requests, hot)))
     return pearson_similarity(
-        needed_co_ratings(train, pairs, probe_movies(train, pairs, hot_rows))
+        needed_co_ratings(train, pairs, probe_movies(train, pairs, hot_rows, counts))
     )
 
 

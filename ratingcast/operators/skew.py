@@ -35,15 +35,23 @@ def hot_rows_setting(spark: SparkSession, hot_rows: int | None = None) -> int:
     return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key, one row per key (a partial aggregation)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def hot_keys(
+    df: DataFrame, key: str, hot_rows: int, counts: DataFrame | None = None
+) -> DataFrame | None:
     """Keys of ``df`` with more than ``hot_rows`` rows and their salt counts.
 
     The per-key counts are a partial aggregation; only the at most ``MAX_HOT_KEYS``
     largest keys reach the driver, so the returned local table has a fixed size bound
     and is safe to broadcast. Returns None when no key is hot, so callers can keep a
-    plain join.
+    plain join. ``counts`` may pass precomputed ``key_counts`` of ``df``.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    if counts is None:
+        counts = key_counts(df, key)
     rows = (
         counts.where(F.col("_n") > hot_rows)
         .orderBy(F.col("_n").desc(), F.col(key))

@@ -125,6 +125,7 @@ def als_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and error histogram of the ALS predictions."""
     current, requests = load_current_and_requests(spark, data_dir)
+    current = materialize(current)
     return evaluation_report(als_predictions_from(current, requests), current)
 
 

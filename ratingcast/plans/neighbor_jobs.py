@@ -25,6 +25,7 @@ from ratingcast.operators.similarity import (
     co_rating_lists,
 )
 from ratingcast.operators.stats import user_rating_stats
+from ratingcast.sources.storage import materialize
 from ratingcast.sources.tables import read_table
 
 
@@ -47,6 +48,8 @@ def user_cf_predictions_from(
 def user_cf_evaluation_from(
     current: DataFrame, requests: DataFrame, compat: bool = False
 ) -> DataFrame:
+    # The current ratings feed both the training set and the truth: written once.
+    current = materialize(current)
     predictions = user_cf_predictions_from(current, requests, compat)
     return evaluation_report(predictions, current)
 
