@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingcast.operators.ingest import read_rating_files_strict, read_request_files_strict
 from ratingcast.sources.storage import materialize
 
 # Header line of a prediction text file (the trailing space is part of it).
@@ -59,6 +60,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """(user_id, movie_id, rating) of every data line of the rating files at ``path``.
+
+    Each file's header and its copies are dropped; the read fails on any malformed line
+    (see ``ingest.read_rating_files_strict``).
+    """
+    return read_rating_files_strict(read_text_lines(spark, path))
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """(user_id, movie_id) of every data line of the request files at ``path``."""
+    return read_request_files_strict(read_text_lines(spark, path))
+
+
 def number_lines(df: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
     """Add ``_seq``: the 0-based position of each row within its group, by ``order``.
 
