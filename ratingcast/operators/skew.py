@@ -25,8 +25,9 @@ DEFAULT_HOT_ROWS = 2000
 HOT_ROWS_CONF = "spark.ratingcast.hotKeyRows"
 
 # At most this many keys are salted. The hot-key table is broadcast, so its size must
-# have a fixed bound; keys beyond the top ones still join correctly, just unsalted.
-MAX_HOT_KEYS = 10_000
+# have a fixed bound (100,000 rows of a key and a salt count, about 2 MB); keys beyond
+# the top ones still join correctly, just unsalted.
+MAX_HOT_KEYS = 100_000
 
 
 def hot_rows_setting(spark: SparkSession, hot_rows: int | None = None) -> int:
@@ -52,11 +53,14 @@ def hot_keys(
     """
     if counts is None:
         counts = key_counts(df, key)
+    # More salts than reduce partitions add copies without adding parallelism.
+    max_salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(max_salts))
     rows = (
         counts.where(F.col("_n") > hot_rows)
         .orderBy(F.col("_n").desc(), F.col(key))
         .limit(MAX_HOT_KEYS)
-        .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
+        .select(key, salts.cast("int").alias("_salts"))
         .collect()
     )
     if not rows:
