@@ -9,7 +9,7 @@ where m(u) is u's training mean and d(v, i) is v's rating of i minus the mean of
 *other* training ratings. The result is clipped to [0, 5]; without usable neighbours the
 user's mean is used, and a user with no training ratings gets NULL.
 
-``compat=True`` reproduces the arithmetic of the original batch job instead: a lone
+``compat=True`` reproduces the legacy arithmetic earlier prediction files used: a lone
 neighbour divides by its signed weight, an all-zero weight sum writes -1, and users with
 no training ratings get no row.
 
@@ -187,7 +187,7 @@ def finish_predictions(
 def finish_predictions_compat(
     requests: DataFrame, weighted: DataFrame, stats: DataFrame
 ) -> DataFrame:
-    """The original job's arithmetic: signed lone weight, -1 for a zero sum, no row for
+    """The legacy arithmetic: signed lone weight, -1 for a zero sum, no row for
     users without training ratings."""
     frame = _request_frame(requests, weighted, stats).where(F.col("_mean").isNotNull())
     denominator = F.when(

@@ -118,7 +118,7 @@ def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ALS predictions with the original job's leaky user-mean fallback."""
+    """ALS predictions with the legacy fallback, whose user mean also covers held-out ratings."""
     return als_predictions_from(*load_current_and_requests(spark, data_dir), compat=True)
 
 

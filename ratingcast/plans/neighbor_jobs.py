@@ -69,7 +69,7 @@ def user_cf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_cf_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbour predictions with the original job's arithmetic."""
+    """Neighbour predictions with the legacy arithmetic (see ``operators.neighbors``)."""
     return user_cf_predictions_from(
         *load_current_and_requests(spark, data_dir), compat=True
     )
@@ -81,7 +81,7 @@ def user_cf_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_cf_evaluation_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report over the original job's arithmetic (-1 values scored)."""
+    """The same report over the legacy arithmetic (-1 values scored)."""
     return user_cf_evaluation_from(
         *load_current_and_requests(spark, data_dir), compat=True
     )
