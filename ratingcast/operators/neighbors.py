@@ -90,6 +90,21 @@ SELECT q.user_id, q.movie_id,
 FROM q LEFT JOIN agg a USING (user_id, movie_id) JOIN stats st USING (user_id)
 """
 
+SCORED_PREDICTIONS_WITH_CASES_SQL = f"""
+WITH {_NEIGHBOR_BASE_SQL}
+SELECT q.user_id, q.movie_id,
+       CASE WHEN st.m IS NULL THEN 'cold_user'
+            WHEN a.nn IS NULL THEN 'no_neighbour'
+            WHEN a.ws = 0 THEN 'all_weights_zero'
+            WHEN a.nn = 1 AND a.sws < 0 THEN 'lone_negative'
+            ELSE 'ordinary' END AS request_case,
+       CASE WHEN a.ws > 0 THEN greatest(0.0, least(5.0, st.m + a.cs / a.ws))
+            ELSE st.m END AS prediction,
+       c.rating
+FROM q LEFT JOIN agg a USING (user_id, movie_id) LEFT JOIN stats st USING (user_id)
+LEFT JOIN current_ratings c USING (user_id, movie_id)
+"""
+
 USER_CF_REQUEST_CASES_SQL = f"""
 WITH {_NEIGHBOR_BASE_SQL}
 SELECT q.user_id, q.movie_id, coalesce(a.nn, 0) AS n_neighbors, a.ws AS weight_sum,
@@ -254,7 +269,24 @@ def user_cf_request_cases(
 ) -> DataFrame:
     """Classify each request by how the neighbour model treats it."""
     parts = neighbor_model_parts(train, requests, hot_rows)
-    frame = _request_frame(requests, parts["weighted"], parts["stats"])
+    return request_cases(requests, parts["weighted"], parts["stats"])
+
+
+def predictions_with_cases(
+    train: DataFrame, requests: DataFrame, hot_rows: int | None = None
+) -> DataFrame:
+    """Default predictions and the request case of each, from one model run."""
+    parts = neighbor_model_parts(train, requests, hot_rows)
+    predictions = finish_predictions(requests, parts["weighted"], parts["stats"])
+    cases = request_cases(requests, parts["weighted"], parts["stats"])
+    return predictions.join(cases.select(*KEY, "request_case"), KEY)
+
+
+def request_cases(
+    requests: DataFrame, weighted: DataFrame, stats: DataFrame
+) -> DataFrame:
+    """The case of each request given the weighted aggregates and user statistics."""
+    frame = _request_frame(requests, weighted, stats)
     n = F.coalesce(F.col("n_neighbors"), F.lit(0)).cast("long")
     case = (
         F.when(F.col("_mean").isNull(), F.lit("cold_user"))

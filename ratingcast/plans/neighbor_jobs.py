@@ -17,6 +17,7 @@ from ratingcast.operators.holdout import training_ratings
 from ratingcast.operators.neighbors import (
     neighbor_model_parts,
     predict_user_cf,
+    predictions_with_cases,
     user_cf_request_cases,
 )
 from ratingcast.operators.similarity import (
@@ -184,3 +185,13 @@ def user_mean_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     predictions = request_keys(requests).join(means, "user_id", "left")
     return evaluation_report(predictions, current)
+
+
+def user_cf_case_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbour evaluation split by request case: five rows per case (cold user,
+    no neighbour, all weights zero, lone negative, ordinary), showing which kinds of
+    request the model serves well and which fall back."""
+    current, requests = load_current_and_requests(spark, data_dir)
+    current = materialize(current)
+    predictions = predictions_with_cases(training_ratings(current, requests), requests)
+    return evaluation_report(predictions, current, ["request_case"])

@@ -47,3 +47,76 @@ def test_stream_ingest_survives_restart(spark, scratch):
     assert got == expected
     rejected = sorted(map(tuple, jobs.ingest_quarantine(spark, root).collect()))
     assert rejected == sorted(map(tuple, ingest.rejected_rating_lines(everything).collect()))
+
+
+FEED_SCHEMA = (
+    "user_id bigint, movie_id bigint, rating double, rated_at timestamp, received_at timestamp"
+)
+
+
+def test_stream_user_stats_equal_batch_stats(spark, scratch):
+    import datetime as dt
+
+    from ratingcast.operators.cleaning import current_ratings
+    from ratingcast.operators.stats import user_rating_stats
+
+    def t(day):
+        return dt.datetime(2024, 1, day)
+
+    # Made-up feed drops: a re-rating, a late older row, an invalid newer row, a repeat.
+    drops = [
+        [(1, 1, 3.0, t(1), t(1)), (1, 2, 4.0, t(1), t(1)), (2, 1, 5.0, t(1), t(1))],
+        [(1, 1, 1.0, t(5), t(5)), (2, 1, 2.0, t(1), t(20)), (2, 2, None, t(9), t(9))],
+        [(2, 1, 9.0, t(30), t(30)), (3, 3, 2.5, t(2), t(2)), (3, 3, 2.5, t(2), t(2))],
+    ]
+    source = os.path.join(scratch, "feed")
+    root = os.path.join(scratch, "state")
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    for i, rows in enumerate(drops):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(source, f"drop-{i}")
+        )
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+        jobs.run_user_stats_stream(spark, stream, root)
+    jobs.run_user_stats_stream(
+        spark,
+        spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source),
+        root,
+    )
+    everything = spark.createDataFrame([r for d in drops for r in d], FEED_SCHEMA)
+    expected = sorted(
+        (r.user_id, r.rating_count, r.rating_sum)
+        for r in user_rating_stats(current_ratings(everything).select("user_id", "movie_id", "rating")).collect()
+    )
+    got = sorted(
+        (r.user_id, r.rating_count, r.rating_sum) for r in jobs.user_stats_table(spark, root).collect()
+    )
+    assert got == expected
+
+
+def test_stream_report_equals_batch_report(spark, scratch):
+    from ratingcast.operators.submissions import run_report
+
+    truth = spark.createDataFrame(
+        [(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0)], "user_id bigint, movie_id bigint, rating double"
+    )
+    sub_schema = "run_id string, user_id bigint, movie_id bigint, prediction double"
+    drops = [
+        [("r1", 1, 1, 3.5), ("r1", 1, 2, None), ("r2", 2, 1, 0.0)],
+        [("r1", 1, 1, 3.5), ("r2", 1, 1, float("nan")), ("r2", 1, 2, 6.0)],
+    ]
+    source = os.path.join(scratch, "subs")
+    root = os.path.join(scratch, "state")
+    schema = spark.createDataFrame([], sub_schema).schema
+    for i, rows in enumerate(drops):
+        spark.createDataFrame(rows, sub_schema).coalesce(1).write.parquet(
+            os.path.join(source, f"drop-{i}")
+        )
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+        jobs.run_report_stream(spark, stream, truth, root)
+    everything = spark.createDataFrame([r for d in drops for r in d], sub_schema)
+
+    def rows(df):
+        return sorted((r.run_id, r.bucket, r.n, None if r.rmse is None else round(r.rmse, 9)) for r in df.collect())
+
+    assert rows(jobs.run_report_table(spark, root)) == rows(run_report(everything, truth))
