@@ -187,3 +187,27 @@ def score_with_saved_model(
     predictions = factors.predict_with_fallback(model, requests, means)
     output = output or work_dir(spark, "saved_model_scores", model_id)
     return write_table(predictions, output)
+
+
+def fit_quality(train: DataFrame, model: factors.FactorModel) -> DataFrame:
+    """One row: training rows, unclamped RMSE of the factor dot products over them, and
+    the RMSE of predicting each user's training mean."""
+    scored = factors.score_pairs(
+        train.select(*KEY), model.user_factors, model.movie_factors
+    ).join(train.select(*KEY, "rating"), KEY)
+    means = user_rating_stats(train).select("user_id", "rating_mean")
+    model_err = F.col("rating") - F.col("prediction")
+    mean_err = F.col("rating") - F.col("rating_mean")
+    return scored.join(means, "user_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.sqrt(F.avg(model_err * model_err)).alias("model_rmse"),
+        F.sqrt(F.avg(mean_err * mean_err)).alias("user_mean_rmse"),
+    )
+
+
+def als_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rank-2 factors fit the training ratings, against the user-mean
+    predictor (the factors should do better)."""
+    current, requests = load_current_and_requests(spark, data_dir)
+    train = materialize(training_ratings(current, requests))
+    return fit_quality(train, factors.fit_als(train))

@@ -103,3 +103,11 @@ def test_saved_model_validation(spark):
     assert {(d.model_id, round(d.prediction, 6)) for d in dots} == {("ok", 1.5), ("broken", 2.0)}
     with pytest.raises(ValueError):
         factors.saved_model(saved, uf, mf, "empty")
+
+
+def test_fit_beats_user_means_on_training(spark, small_dir):
+    from ratingcast.plans.factor_jobs import als_fit_quality
+
+    row = als_fit_quality(spark, small_dir).first()
+    assert row.n_ratings > 0
+    assert row.model_rmse < row.user_mean_rmse
