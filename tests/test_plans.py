@@ -1,6 +1,9 @@
 """Plan shape checks: the prediction and report plans stay in the JVM and never build a
 Cartesian product."""
 
+import contextlib
+import io
+
 from ratingcast.operators.evaluation import evaluation_report
 from ratingcast.operators.holdout import training_ratings
 from ratingcast.operators.neighbors import predict_user_cf
@@ -8,7 +11,10 @@ from ratingcast.plans.neighbor_jobs import load_current_and_requests, user_simil
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_neighbor_plan_has_no_python_or_cartesian(spark, small_dir):
