@@ -13,7 +13,7 @@ from ratingcast.operators.holdout import training_ratings
 from ratingcast.operators.stats import user_rating_stats
 from ratingcast.plans.neighbor_jobs import load_current_and_requests
 from ratingcast.sources.sinks import write_table
-from ratingcast.sources.storage import fresh_work_dir, materialize, work_dir
+from ratingcast.sources.storage import fresh_work_dir, job_dir, materialize
 from ratingcast.sources.tables import read_table
 
 DEFAULT_SAVED_MODEL = "mf-2026-06-r2"
@@ -185,7 +185,7 @@ def score_with_saved_model(
     train = training_ratings(current, requests)
     means = user_rating_stats(train).select("user_id", "rating_mean")
     predictions = factors.predict_with_fallback(model, requests, means)
-    output = output or work_dir(spark, "saved_model_scores", model_id)
+    output = output or job_dir(spark, "saved_model_scores", data_dir, model_id)
     return write_table(predictions, output)
 
 

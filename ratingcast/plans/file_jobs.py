@@ -23,7 +23,7 @@ from ratingcast.operators.evaluation import evaluation_report
 from ratingcast.plans.factor_jobs import als_predictions_from
 from ratingcast.plans.neighbor_jobs import load_current_and_requests, user_cf_predictions_from
 from ratingcast.sources.sinks import write_table
-from ratingcast.sources.storage import materialize, work_dir
+from ratingcast.sources.storage import job_dir, materialize
 from ratingcast.sources.tables import read_table
 from ratingcast.sources.textfiles import read_text_lines, write_prediction_text
 
@@ -108,7 +108,7 @@ def override_ratings_from_files(
     base = current_ratings(read_table(spark, data_dir, "ratings"))
     patch = ingest.ingest_rating_files(_rating_lines(spark, data_dir))
     merged = ingest.override_ratings(base, patch)
-    return write_table(merged, output or work_dir(spark, "merged_ratings"))
+    return write_table(merged, output or job_dir(spark, "merged_ratings", data_dir))
 
 
 def export_predictions_text(
@@ -120,7 +120,7 @@ def export_predictions_text(
         .select("run_id", "user_id", "movie_id", "prediction")
         .distinct()
     )
-    path = output or work_dir(spark, "prediction_text")
+    path = output or job_dir(spark, "prediction_text", data_dir)
     return write_prediction_text(runs, path, group=["run_id"])
 
 
@@ -200,7 +200,7 @@ def user_cf_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         _rating_lines(spark, data_dir),
         _request_lines(spark, data_dir),
-        work_dir(spark, "user_cf_file_job"),
+        job_dir(spark, "user_cf_file_job", data_dir),
         "user_cf",
     )
 
@@ -211,7 +211,7 @@ def als_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         _rating_lines(spark, data_dir),
         _request_lines(spark, data_dir),
-        work_dir(spark, "als_file_job"),
+        job_dir(spark, "als_file_job", data_dir),
         "als",
     )
 
@@ -231,9 +231,11 @@ def run_table_job(
 
 def user_cf_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour table job; outputs under the shared work folder."""
-    return run_table_job(spark, data_dir, work_dir(spark, "user_cf_table_job"), "user_cf")
+    return run_table_job(
+        spark, data_dir, job_dir(spark, "user_cf_table_job", data_dir), "user_cf"
+    )
 
 
 def als_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factor-model table job; outputs under the shared work folder."""
-    return run_table_job(spark, data_dir, work_dir(spark, "als_table_job"), "als")
+    return run_table_job(spark, data_dir, job_dir(spark, "als_table_job", data_dir), "als")

@@ -8,6 +8,7 @@ the same shared folder unless the caller passes explicit locations.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -17,34 +18,55 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Uses the folder already configured on the SparkContext or in ``spark.checkpoint.dir``.
-    Only a local-mode session without one (a test or a laptop run) gets a fresh
-    temporary folder; a cluster session without a shared folder is an error.
+    Only a local-mode session without one (a test or a laptop run) gets a temporary
+    folder, created once and recorded in the session's conf; a cluster session without
+    a shared folder is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(
         CHECKPOINT_CONF, None
     )
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors"
-            )
-        configured = tempfile.mkdtemp(prefix="ratingcast-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if configured:
+        return configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+    configured = tempfile.mkdtemp(prefix="ratingcast-checkpoint-")
+    spark.conf.set(CHECKPOINT_CONF, configured)
+    return configured
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder ``DataFrame.checkpoint`` writes to, set on the SparkContext from the
+    shared folder when it is not set yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(os.path.join(shared_dir(spark), "lineage"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A location under the shared folder for job outputs and streaming state."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, "ratingcast", *parts)
+    """A location under the shared folder for job outputs and streaming state.
+
+    It does not depend on the session, so a restarted job finds its earlier outputs and
+    stream checkpoints.
+    """
+    return os.path.join(shared_dir(spark), "ratingcast", *parts)
+
+
+def source_token(path: str) -> str:
+    """A short stable name for an input location, so outputs and state derived from
+    different inputs never share a folder."""
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
+    """The output folder of ``job`` run over the tables in ``data_dir``."""
+    return work_dir(spark, job, source_token(data_dir), *parts)
 
 
 def fresh_work_dir(spark: SparkSession, *parts: str) -> str:

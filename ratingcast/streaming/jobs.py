@@ -18,7 +18,6 @@ newest entry per key.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -30,7 +29,7 @@ from ratingcast.operators import factors, ingest
 from ratingcast.operators.cleaning import KEY, current_ratings
 from ratingcast.operators.evaluation import bucket_aggregates, unpivot_report
 from ratingcast.operators.stats import user_rating_stats
-from ratingcast.sources.storage import work_dir
+from ratingcast.sources.storage import source_token, work_dir
 from ratingcast.sources.tables import table_path
 
 DEFAULT_SAVED_MODEL = "mf-2026-06-r2"
@@ -48,12 +47,6 @@ def read_stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
-def source_token(path: str) -> str:
-    """A short stable name for an input location, so state of different inputs never
-    mixes in one checkpoint."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
-
-
 def _run(query) -> None:
     query.awaitTermination()
     error = query.exception()
