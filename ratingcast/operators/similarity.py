@@ -327,8 +327,13 @@ __all__ = [
     "centered_co_ratings",
     "co_rated_means",
     "co_rating_lists",
+    "movie_counts",
+    "movie_hot_keys",
     "needed_co_ratings",
     "needed_user_pairs",
+    "pair_sums",
     "pearson_similarity",
+    "pearson_weight",
+    "probe_movies",
     "user_similarities",
 ]
