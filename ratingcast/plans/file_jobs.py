@@ -37,6 +37,20 @@ WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = c.user_id AND p.movie_id = c
 """
 
 
+EXPORT_PREDICTIONS_TEXT_SQL = """
+WITH s AS (SELECT DISTINCT run_id, user_id, movie_id, prediction FROM submitted_predictions
+           WHERE prediction IS NOT NULL AND NOT isnan(prediction))
+SELECT run_id, 1::BIGINT AS line_no, 'UserId,MovieId,Pred_rating ' AS line
+FROM (SELECT DISTINCT run_id FROM submitted_predictions) r
+UNION ALL
+SELECT run_id,
+       row_number() OVER (PARTITION BY run_id ORDER BY user_id, movie_id, prediction) + 1,
+       CAST(user_id AS VARCHAR) || ',' || CAST(movie_id AS VARCHAR) || ','
+         || CAST(prediction AS VARCHAR)
+FROM s
+"""
+
+
 def over_file_inputs(sql: str) -> str:
     """DuckDB query over the parsed uploads: ``current_ratings`` are the ingested rating
     lines, ``requests`` the ingested request pairs, ``training_ratings`` the rest."""
