@@ -139,11 +139,26 @@ def prediction_lines(predictions: DataFrame, group: list[str] | None = None) ->
     return header.unionByName(data)
 
 
-def write_lines(lines: DataFrame, path: str, group: list[str] | None = None) -> None:
+def write_lines(
+    lines: DataFrame,
+    path: str,
+    group: list[str] | None = None,
+    single_file: bool = False,
+) -> None:
     """Write numbered lines as text in line order, one folder per group value,
-    replacing any earlier output."""
+    replacing any earlier output.
+
+    By default the lines are range-partitioned, so part files follow each other in line
+    order. ``single_file`` writes one part file per folder from one task; use it only
+    for outputs small enough for a single task.
+    """
     group = group or []
-    out = lines.repartitionByRange(*group, "line_no").sortWithinPartitions(*group, "line_no")
+    if single_file:
+        out = lines.coalesce(1).sortWithinPartitions(*group, "line_no")
+    else:
+        out = lines.repartitionByRange(*group, "line_no").sortWithinPartitions(
+            *group, "line_no"
+        )
     writer = out.select(*group, "line").write.mode("overwrite")
     if group:
         writer = writer.partitionBy(*group)
@@ -151,9 +166,12 @@ def write_lines(lines: DataFrame, path: str, group: list[str] | None = None) ->
 
 
 def write_prediction_text(
-    predictions: DataFrame, path: str, group: list[str] | None = None
+    predictions: DataFrame,
+    path: str,
+    group: list[str] | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Write prediction text under ``path`` and return its numbered lines."""
     lines = materialize(prediction_lines(predictions, group))
-    write_lines(lines, path, group)
+    write_lines(lines, path, group, single_file)
     return lines

@@ -106,3 +106,16 @@ def test_line_numbers_across_file_blocks(spark, scratch):
     for name, rows in expected.items():
         assert len(by_file[name]) == len(rows)
         assert [by_file[name][i + 1] for i in range(len(rows))] == rows
+
+
+def test_single_file_prediction_text(spark, scratch):
+    preds = spark.createDataFrame(
+        [(10, 1, 4.0), (2, 5, 3.5), (2, 1, 1.25)], "user_id bigint, movie_id bigint, prediction double"
+    )
+    out = os.path.join(scratch, "one")
+    write_prediction_text(preds, out, single_file=True)
+    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    assert len(parts) == 1
+    assert open(os.path.join(out, parts[0])).read().splitlines() == [
+        "UserId,MovieId,Pred_rating ", "2,1,1.25", "2,5,3.5", "10,1,4.0"
+    ]
