@@ -229,11 +229,6 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     )
 
 
-def _bad_vector(features: Column, rank: Column) -> Column:
-    has_undefined = F.exists(features, lambda x: x.isNull() | F.isnan(x))
-    return rank.isNull() | (F.size(features) != rank) | has_undefined
-
-
 def validate_saved_models(
     saved_models: DataFrame, user_factors: DataFrame, movie_factors: DataFrame
 ) -> DataFrame:

@@ -88,3 +88,14 @@ def test_unanswered_and_fill(spark):
     assert filled[("b", 1, 1)].prediction == pytest.approx(4.0)
     assert filled[("a", 2, 1)].source == "user_mean" and filled[("a", 2, 1)].prediction == 5.0
     assert filled[("c", 5, 5)].source == "none" and filled[("c", 5, 5)].prediction is None
+
+
+def test_scored_rows_skip_undefined_and_unrated(spark):
+    from ratingcast.operators.evaluation import scored_rows
+
+    truth = ratings(spark, [(1, 1, 4.0), (2, 2, 3.0)])
+    preds = spark.createDataFrame(
+        [(1, 1, 3.0), (2, 2, None), (2, 2, float("nan")), (3, 3, 1.0)],
+        "user_id bigint, movie_id bigint, prediction double",
+    )
+    assert [tuple(r) for r in scored_rows(preds, truth).collect()] == [(1, 1, 3.0, 4.0)]
