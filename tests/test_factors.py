@@ -111,3 +111,15 @@ def test_fit_beats_user_means_on_training(spark, small_dir):
     row = als_fit_quality(spark, small_dir).first()
     assert row.n_ratings > 0
     assert row.model_rmse < row.user_mean_rmse
+
+
+def test_legacy_fallback_mean_includes_held_out(spark):
+    from ratingcast.plans.factor_jobs import als_predictions_from
+    from tests.helpers import MATRIX_B
+
+    rows = [(u, m, 5.0 if (u, m) == (4, 7) else r) for u, m, r in MATRIX_B]
+    r, q = ratings(spark, rows), requests(spark, [(4, 7)])
+    default = als_predictions_from(r, q).first()
+    assert default.source == "user_mean" and default.prediction == pytest.approx(3.0)
+    legacy = als_predictions_from(r, q, compat=True).first()
+    assert legacy.source == "user_mean" and legacy.prediction == pytest.approx(3.666667, abs=1e-6)

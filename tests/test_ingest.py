@@ -119,3 +119,14 @@ def test_single_file_prediction_text(spark, scratch):
     assert open(os.path.join(out, parts[0])).read().splitlines() == [
         "UserId,MovieId,Pred_rating ", "2,1,1.25", "2,5,3.5", "10,1,4.0"
     ]
+
+
+def test_padded_id_is_held_out(spark):
+    from ratingcast.operators.holdout import training_ratings
+
+    rating_lines = lines(spark, {"r": ["First", "01,1,4", "2,1,3"]})
+    request_lines = lines(spark, {"q": ["First", "1,1"]})
+    train = training_ratings(
+        ingest.ingest_rating_files(rating_lines), ingest.ingest_request_files(request_lines)
+    )
+    assert [(r.user_id, r.movie_id) for r in train.collect()] == [(2, 1)]
