@@ -35,13 +35,22 @@ from ratingcast.sources.tables import table_path
 DEFAULT_SAVED_MODEL = "mf-2026-06-r2"
 
 
-def read_stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+# Files taken into one micro-batch: large enough that a big folder is not one batch per
+# file, small enough that one batch stays a bounded amount of work.
+FILES_PER_BATCH = 1000
+
+
+def read_stream_table(
+    spark: SparkSession, base: str, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet table ``<base>/<name>.parquet`` (a folder or a single file)."""
     path = table_path(base, name)
     static = spark.read.parquet(path)
     files = static.inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(static.schema).option(
+        "maxFilesPerTrigger", files_per_batch
+    )
     if not single_file:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
