@@ -123,3 +123,11 @@ def test_legacy_fallback_mean_includes_held_out(spark):
     assert default.source == "user_mean" and default.prediction == pytest.approx(3.0)
     legacy = als_predictions_from(r, q, compat=True).first()
     assert legacy.source == "user_mean" and legacy.prediction == pytest.approx(3.666667, abs=1e-6)
+
+
+def test_dense_index_is_contiguous_and_unique(spark):
+    ids = spark.range(0, 5000, 7, numPartitions=13).selectExpr("id * 4398046511104 + 3 AS user_id")
+    index = factors.dense_index(ids, "user_id", "_u").collect()
+    values = sorted(r._u for r in index)
+    assert values == list(range(len(values)))
+    assert len({r.user_id for r in index}) == len(index) == ids.count()
