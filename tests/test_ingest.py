@@ -130,3 +130,19 @@ def test_padded_id_is_held_out(spark):
         ingest.ingest_rating_files(rating_lines), ingest.ingest_request_files(request_lines)
     )
     assert [(r.user_id, r.movie_id) for r in train.collect()] == [(2, 1)]
+
+
+def test_number_lines_per_group_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from ratingcast.sources.textfiles import number_lines
+
+    df = spark.range(0, 3000, numPartitions=9).select(
+        (F.col("id") % 3).cast("string").alias("run_id"),
+        (F.col("id") * 7919 % 3001).alias("user_id"),
+    )
+    rows = number_lines(df, ["run_id"], ["user_id"]).collect()
+    for run in ("0", "1", "2"):
+        mine = sorted((r._seq, r.user_id) for r in rows if r.run_id == run)
+        assert [s for s, _ in mine] == list(range(1000))
+        assert [u for _, u in mine] == sorted(u for _, u in mine)
