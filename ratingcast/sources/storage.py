@@ -16,14 +16,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a local-mode session without a shared folder keeps its temporary one.
+LOCAL_SHARED_CONF = "spark.ratingcast.localSharedDir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Only a local-mode session without one (a test or a laptop run) gets a temporary
-    folder, created once and recorded in the session's conf; a cluster session without
-    a shared folder is an error.
+    folder, created once and recorded in the session under ``LOCAL_SHARED_CONF``
+    (``spark.checkpoint.dir`` itself cannot change after start-up); a cluster session
+    without a shared folder is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(
@@ -31,11 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     )
     if configured:
         return configured
+    local = spark.conf.get(LOCAL_SHARED_CONF, None)
+    if local:
+        return local
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    configured = tempfile.mkdtemp(prefix="ratingcast-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, configured)
-    return configured
+    local = tempfile.mkdtemp(prefix="ratingcast-shared-")
+    spark.conf.set(LOCAL_SHARED_CONF, local)
+    return local
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
