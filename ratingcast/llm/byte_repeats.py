@@ -37,7 +37,7 @@ def judge_blocks(cores: np.ndarray, wholes: np.ndarray) -> np.ndarray:
     the core repeats but some block with this core doesn't repeat as a whole.
     """
     _, core, times = groups_of(cores)
-    _, whole, count = groups_of(np.stack([cores, wholes | np.uint64(1)], 1).view("u8,u8").ravel())
+    _, whole, count = groups_of(ta.mix(cores) + (wholes | np.uint64(1)))
     twice = np.zeros(len(count), bool)
     twice[whole[(wholes & np.uint64(1)) > 0]] = True
     same = ((count > 1) | twice)[whole]
@@ -53,23 +53,23 @@ def _scan(length: int, gram: int, block: int):
     def scan(documents: pa.Table):
         data, bounds = ta.text_bytes(documents["text"])
         spans, size = ta.Spans(ta.BYTE_VALUES[data]), len(data)
-        first, last = (np.repeat(x, np.diff(bounds)) for x in (bounds[:-1], bounds[1:]))
 
-        at = np.arange(size)
-        rank = spans(at, np.minimum(at + gram, size))
-        lowest = ta.window_minima(rank, bounds, length, gram)
-        anchors = ta.sampled(rank, lowest, width)
+        rank = spans.grams(gram)
+        value = ta.order_values(rank)
+        lowest = ta.window_minima(value, bounds, length, gram)
+        anchors = ta.sampled(value, lowest, width)
         keys, group, count = groups_of(rank[anchors])
         elsewhere = yield keys, None
         anchors = anchors[((elsewhere > 0) | (count > 1))[group]]
 
+        first, last = (np.repeat(x, np.diff(bounds)) for x in (bounds[:-1], bounds[1:]))
         # Blocks of windows around the anchors; a block is known by its last window's start.
-        highest = ta.range_highest(np.concatenate([np.zeros(width + block, np.uint64), lowest]), block)
+        highest = ta.range_highest(np.concatenate([np.zeros(width + block, np.uint32), lowest]), block)
         chosen = np.zeros(size, bool)
         for near in range(0, width, block):
             far = min(near + block, width) - 1
             fits = (anchors - near >= first[anchors]) & (anchors - near - block + 1 + length <= last[anchors])
-            has_window = highest[anchors - far + width + block] == rank[anchors]
+            has_window = highest[anchors - far + width + block] == value[anchors]
             chosen[anchors[fits & has_window] - near] = True
         core = np.flatnonzero(chosen)
         inside = (core - block + 1 >= first[core]) & (core + length <= last[core])
@@ -78,9 +78,9 @@ def _scan(length: int, gram: int, block: int):
         # A block that the text's edge cuts repeats as a whole nowhere: its note is its own.
         own = ta.mix((core + (documents["chunk"][0].as_py() << 32)).view(np.uint64))
         wholes = np.where(inside, wholes, own) & ~np.uint64(1)
-        pairs = np.stack([spans(core, core - block + 1 + length), wholes], 1).view("u8,u8").ravel()
-        pairs, group, count = groups_of(pairs)
-        flags = (yield pairs["f0"], pairs["f1"] | (count > 1).astype(np.uint64))[group]
+        cores = spans(core, core - block + 1 + length)
+        _, one, group, count = np.unique(ta.mix(cores) + wholes, True, True, True)
+        flags = (yield cores[one], wholes[one] | (count > 1).astype(np.uint64))[group]
         removed = ta.covered(core[(flags & WHOLE) > 0] - block + 1, length + block - 1, size)
 
         begin = np.zeros(size, bool)

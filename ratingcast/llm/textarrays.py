@@ -76,6 +76,18 @@ class Spans:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._down[start])
 
+    def grams(self, length: int) -> np.ndarray:
+        """The hashes of ``length`` symbols from each position; the last ones are cut off."""
+        ends = self._sums[length:]
+        whole = mix((ends - self._sums[: len(ends)]) * self._down[: len(ends)])
+        rest = np.arange(len(ends), len(self._sums) - 1)
+        return np.concatenate([whole, self(rest, np.full(len(rest), len(self._sums) - 1))])[: len(self._sums) - 1]
+
+
+def order_values(hashes: np.ndarray) -> np.ndarray:
+    """Shorter, nonzero values to choose samples by; they halve the work of sampling."""
+    return (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
 
 def split_words(
     data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray
@@ -104,9 +116,12 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def window_starts(bounds: np.ndarray, length: int) -> np.ndarray:
     """Whether ``length`` symbols of one text begin at each symbol."""
+    sizes = np.diff(bounds)
     fits = np.ones(bounds[-1], bool)
-    ends = np.repeat(bounds[1:], np.diff(bounds))
-    return fits & (np.arange(bounds[-1]) + length <= ends)
+    short = np.minimum(sizes, length - 1)
+    tail = np.repeat(bounds[1:] - np.cumsum(short), short) + np.arange(short.sum())
+    fits[tail] = False
+    return fits
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -122,7 +137,7 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def window_minima(values: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> np.ndarray:
     """For each start of ``length`` symbols of one text, the lowest of the values of the
     grams inside; 0 where no such window starts. ``values`` holds one for each symbol."""
-    lowest = np.zeros(len(values), np.uint64)
+    lowest = np.zeros(len(values), values.dtype)
     width = length - gram + 1
     if len(values) >= width:
         slid = _slide(values, width, np.minimum)
@@ -136,8 +151,8 @@ def sampled(values: np.ndarray, lowest: np.ndarray, width: int) -> np.ndarray:
 
     Equal windows sample equal positions, so every shared window shares a sample.
     """
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), lowest])
-    return np.flatnonzero((_slide(padded, width, np.maximum) == values) & (values > 0))
+    padded = np.concatenate([np.zeros(width - 1, lowest.dtype), lowest])
+    return np.flatnonzero(_slide(padded, width, np.maximum) == values)
 
 
 def range_highest(values: np.ndarray, width: int) -> np.ndarray:

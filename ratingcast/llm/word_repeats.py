@@ -38,10 +38,10 @@ def _scan(window: int, short: int):
         spans, size = ta.Spans(ta.word_values(data, starts, ends)), len(starts)
         ids = ordered_ids(documents["doc_id"])[ta.owners(bounds)]
 
-        at = np.arange(size)
-        level = spans(at, np.minimum(at + short, size))
-        lowest = ta.window_minima(level, bounds, window, short)
-        anchors = ta.sampled(level, lowest, window - short + 1)
+        level = spans.grams(short)
+        value = ta.order_values(level)
+        lowest = ta.window_minima(value, bounds, window, short)
+        anchors = ta.sampled(value, lowest, window - short + 1)
         keys, group, count = groups_of(level[anchors])
         elsewhere = yield keys, None
         anchors = anchors[((elsewhere > 0) | (count > 1))[group]]
@@ -49,7 +49,7 @@ def _scan(window: int, short: int):
         extended = np.zeros(size, bool)
         for shift in range(window - short + 1):
             begin = anchors[anchors >= shift] - shift
-            extended[begin[lowest[begin] == level[begin + shift]]] = True
+            extended[begin[lowest[begin] == value[begin + shift]]] = True
         begin = np.flatnonzero(extended)
         keys, group, _ = groups_of(spans(begin, begin + window))
         first = np.full(len(keys), _HIGHEST, np.uint64)
