@@ -6,6 +6,7 @@ Everything here works on all texts of a batch at once. A *symbol* is a byte or a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -166,3 +167,14 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.add.at(change, np.minimum(starts + length, size), -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def pieces(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of about ``most_bytes`` of text, so that arrays over
+    the text stay small; a longer text is a slice of its own."""
+    for batch in batches:
+        sizes = np.array(pc.fill_null(pc.binary_length(batch["text"]), 0), np.int64)
+        part = (np.cumsum(sizes) - 1) // most_bytes
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+            yield batch.slice(start, end - start)
