@@ -106,45 +106,55 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     return LanguageFilters(languages, masks, np.array(filled) ** PROBES)
 
 
-def _predict(shared):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: LanguageFilters = shared.value
-        for batch in ta.pieces(batches):
-            grams, bounds = _ngrams(batch["text"])
-            slots = _slots(grams)
-            known = np.zeros((len(filters.languages), len(batch)))
-            for word, masks in enumerate(filters.masks):
-                having = masks[slots[0]] & masks[slots[1]] & masks[slots[2]]
-                for bit in range(min(WORD_BITS, len(known) - word * WORD_BITS)):
-                    total = np.concatenate([[0], np.cumsum((having >> bit) & 1)])
-                    known[word * WORD_BITS + bit] = np.diff(total[bounds])
-            chance = filters.false_positives[:, None]
-            share = known / np.maximum(np.diff(bounds), 1)
-            share = np.clip((share - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
-            # A text without letters has no language.
-            texts = batch["text"].to_pylist()
-            written = np.array([bool(t and _LETTER.search(t)) for t in texts]) & (len(known) > 0)
-            best = share.argmax(0) if len(known) else np.zeros(len(batch), int)
-            names = [filters.languages[k] if ok else UNKNOWN for k, ok in zip(best, written)]
-            score = np.where(written, share.max(0, initial=0), 0.0)
-            columns = {c: batch[c] for c in batch.schema.names if c != "text"}
-            yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(names, pa.string()), "score": score})
-
-    return scan
+def classify(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text."""
+    grams, bounds = _ngrams(texts)
+    slots = _slots(grams)
+    known = np.zeros((len(filters.languages), len(texts)))
+    for word, masks in enumerate(filters.masks):
+        having = masks[slots[0]] & masks[slots[1]] & masks[slots[2]]
+        for bit in range(min(WORD_BITS, len(known) - word * WORD_BITS)):
+            total = np.concatenate([[0], np.cumsum((having >> bit) & 1)])
+            known[word * WORD_BITS + bit] = np.diff(total[bounds])
+    chance = filters.false_positives[:, None]
+    share = known / np.maximum(np.diff(bounds), 1)
+    share = np.clip((share - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+    written = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool) & (len(known) > 0)
+    best = share.argmax(0) if len(known) else np.zeros(len(texts), int)
+    names = [filters.languages[k] if ok else UNKNOWN for k, ok in zip(best, written)]
+    return names, np.where(written, share.max(0, initial=0), 0.0)
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """The language of each text, from the text alone.
 
-    Returns doc_id, row (a hash of id and text, to join the result to its document),
-    lang_pred (``und`` for null texts and those without letters) and score (the corrected
-    share of known n-grams, 0 to 1). Texts shorter than an n-gram get the most frequent
-    language with score 0, ties the more frequent one. Without learned languages all are
-    ``und``. Repeated rows stay; other columns are ignored.
+    Returns doc_id, lang_pred (``und`` for null texts and those without letters) and score
+    (the corrected share of known n-grams, 0 to 1). Texts shorter than an n-gram get the most
+    frequent language with score 0, ties the more frequent one. Without learned languages all
+    are ``und``. Repeated rows stay; other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(filters)
-    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-    return rows.mapInArrow(_predict(shared), "doc_id long, row long, lang_pred string, score double")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.pieces(batches):
+            names, score = classify(shared.value, batch["text"])
+            columns = {"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": score}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, lang_pred string, score double")
+
+
+def keep_known_languages(documents: DataFrame, filters: LanguageFilters, least_score: float) -> DataFrame:
+    """The rows of ``documents``, unchanged, whose text is in a learned language with a score
+    of ``least_score`` or more."""
+    shared = documents.sparkSession.sparkContext.broadcast(filters)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.pieces(batches):
+            names, score = classify(shared.value, batch["text"])
+            yield batch.filter(pa.array((np.array(names) != UNKNOWN) & (score >= least_score)))
+
+    return documents.mapInArrow(scan, documents.schema)
 
 
 def held_out() -> Column:
