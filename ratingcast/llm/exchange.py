@@ -47,7 +47,8 @@ def _replay(scan: Scan, documents: pa.Table, answers: pa.Table | None, steps: in
     if answers is not None:
         for step, bucket, found in zip(*(answers[c].to_pylist() for c in ("step", "bucket", "flags"))):
             flags[step, bucket] = np.frombuffer(found, np.uint8)
-    part = scan(documents)
+    # A shuffle delivers the rows of a chunk in any order, but each replay must ask alike.
+    part = scan(documents.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     try:
         question = next(part)
         for step in range(steps):

@@ -3,9 +3,13 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from ratingcast.llm import byte_repeats, word_repeats
 from ratingcast.llm.byte_repeats import remove_repeated_strings
+from ratingcast.llm.exchange import _replay
 from ratingcast.llm.word_repeats import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, chunk string"
@@ -70,6 +74,19 @@ def test_repeats_match_direct_search(spark, seed, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(expected_strings(rows))
 
 
+def test_questions_do_not_depend_on_row_order():
+    rows = made_up_texts(4)
+    for scan in (byte_repeats._scan(200, 32, 13), word_repeats._scan(13, 6)):
+        asked = []
+        for order in (rows, rows[::-1]):
+            chunk = pa.table({"doc_id": [r[0] for r in order], "text": [r[1] for r in order], "chunk": [1] * len(order)})
+            keys, _ = _replay(scan, chunk, None, 0, 8)
+            flags = [np.full((keys % np.uint64(8) == b).sum(), 1, np.uint8).tobytes() for b in range(8)]
+            answers = pa.table({"step": [0] * 8, "bucket": range(8), "flags": flags})
+            asked.append([keys.tolist(), *(x.tolist() for x in _replay(scan, chunk, answers, 1, 8))])
+        assert asked[0] == asked[1]
+
+
 def test_repeats_without_rows_or_ids(spark):
     for remove in (remove_repeated_passages, remove_repeated_strings):
         assert remove(spark.createDataFrame([], SCHEMA)).count() == 0
