@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingcast.sources.storage import materialize
 from ratingcast.sources.tables import read_table
 
 _CHARS = "A-Za-z0-9+/_=-"
@@ -99,6 +100,8 @@ def train(labelled: DataFrame, most_findings: int = LABELLED_FINDINGS) -> Pipeli
     share = min(1.0, most_findings / max(1, labelled.count()))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     findings = describe(find_candidates(labelled.where(chance < share)))
+    # The forest reads its findings once for each level of its trees.
+    findings = materialize(findings.select("is_secret", *FEATURES))
     if findings.isEmpty():
         return None
     forest = RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=1)
