@@ -4,7 +4,7 @@ The feed is a bag: exact repeats, re-ratings of the same (user, movie), NULL/NaN
 out-of-scale values. ``current_ratings`` reduces it to one trusted row per pair; every
 model and report downstream reads that table, never the raw feed.
 
-All reductions are hash aggregations on the (user, movie) key, so Spark combines rows
+All reductions are partial aggregations on the (user, movie) key, so Spark combines rows
 map-side before the shuffle and a popular movie or a heavy user never lands in one task
 as raw rows.
 """

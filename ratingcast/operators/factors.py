@@ -6,10 +6,9 @@ uses ``pyspark.ml.recommendation.ALS``; scoring is a pair of key joins and a dot
 written with higher-order array functions, so it runs in the JVM for fitted and saved
 models alike.
 
-Spark's ALS takes 32-bit ids. When every id already fits, they are cast directly;
-otherwise each side gets a dense index built from per-partition counts (the same idea
-as ``zipWithIndex``), written to the shared checkpoint folder so the numbering never
-changes between the fit and the join back.
+Spark's ALS takes 32-bit ids, so each side gets a dense index. It numbers the ids in sorted
+order: the fit then depends neither on how large the ids are nor on how the rows are
+partitioned.
 """
 
 from __future__ import annotations
@@ -26,8 +25,6 @@ from ratingcast.functions import clamp
 from ratingcast.operators.cleaning import KEY, request_keys
 from ratingcast.sources.storage import materialize
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
 # Metadata written with a saved model, in the same shape as the saved-model table.
 MODEL_CLASS = "FactorModel"
 MODEL_VERSION = "1.0"
@@ -97,13 +94,15 @@ def dot(a: Column | str, b: Column | str) -> Column:
 def dense_index(ids: DataFrame, column: str, index_column: str) -> DataFrame:
     """A dense 0..n-1 int index for the distinct values of ``column``.
 
-    Rows are numbered within their partition, written once (so a recomputed partition
-    cannot renumber them), and shifted by the running count of earlier partitions. Only
+    Ids are numbered in sorted order: range-partitioned and sorted, numbered within their
+    partition and shifted by the running count of earlier partitions. They are written once,
+    so that a recomputed partition cannot renumber them. Only
     the per-partition counts, one row per partition, are combined in a single task.
     """
     numbered = materialize(
         ids.select(column)
         .distinct()
+        .orderBy(column)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
@@ -121,17 +120,6 @@ def dense_index(ids: DataFrame, column: str, index_column: str) -> DataFrame:
     )
 
 
-def _ids_fit_int(train: DataFrame) -> bool:
-    row = train.agg(
-        F.min("user_id").alias("a"),
-        F.max("user_id").alias("b"),
-        F.min("movie_id").alias("c"),
-        F.max("movie_id").alias("d"),
-    ).first()
-    values = [v for v in row if v is not None]
-    return all(INT_MIN <= v <= INT_MAX for v in values)
-
-
 def fit_als(
     train: DataFrame,
     rank: int = ALS_RANK,
@@ -141,19 +129,9 @@ def fit_als(
 ) -> FactorModel:
     """Fit explicit-feedback ALS to (user_id, movie_id, rating) rows."""
     ratings = train.select(*KEY, "rating")
-    if _ids_fit_int(ratings):
-        users = movies = None
-        indexed = ratings.select(
-            F.col("user_id").cast("int").alias("_u"),
-            F.col("movie_id").cast("int").alias("_i"),
-            "rating",
-        )
-    else:
-        users = dense_index(ratings, "user_id", "_u")
-        movies = dense_index(ratings, "movie_id", "_i")
-        indexed = ratings.join(users, "user_id").join(movies, "movie_id").select(
-            "_u", "_i", "rating"
-        )
+    users = dense_index(ratings, "user_id", "_u")
+    movies = dense_index(ratings, "movie_id", "_i")
+    indexed = ratings.join(users, "user_id").join(movies, "movie_id").select("_u", "_i", "rating")
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -169,12 +147,8 @@ def fit_als(
     model = als.fit(indexed)
     uf = model.userFactors.withColumnRenamed("id", "_u")
     mf = model.itemFactors.withColumnRenamed("id", "_i")
-    if users is None:
-        user_factors = uf.select(F.col("_u").cast("long").alias("user_id"), "features")
-        movie_factors = mf.select(F.col("_i").cast("long").alias("movie_id"), "features")
-    else:
-        user_factors = uf.join(users, "_u").select("user_id", "features")
-        movie_factors = mf.join(movies, "_i").select("movie_id", "features")
+    user_factors = uf.join(users, "_u").select("user_id", "features")
+    movie_factors = mf.join(movies, "_i").select("movie_id", "features")
     # Written once: later joins must see exactly the fitted vectors.
     return FactorModel(rank, materialize(user_factors), materialize(movie_factors))
 

@@ -131,3 +131,18 @@ def test_dense_index_is_contiguous_and_unique(spark):
     values = sorted(r._u for r in index)
     assert values == list(range(len(values)))
     assert len({r.user_id for r in index}) == len(index) == ids.count()
+
+
+def test_fit_ignores_id_size_and_partitioning(spark):
+    rows = [(u, m, float((u * m) % 6)) for u in range(40) for m in range(25) if (u + m) % 3]
+    fits = []
+    for shift, partitions in ((0, "8"), (2**33, "16")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        shifted = [(u + shift, m, r) for u, m, r in rows]
+        train = spark.createDataFrame(shifted, "user_id long, movie_id long, rating double")
+        model = factors.fit_als(train)
+        found = factors.score_pairs(train.select("user_id", "movie_id"), model.user_factors, model.movie_factors)
+        fits.append({(r.user_id - shift, r.movie_id): r.prediction for r in found.collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert fits[0].keys() == fits[1].keys() and len(fits[0]) == len(rows)
+    assert all(abs(fits[0][k] - fits[1][k]) < 1e-5 for k in fits[0])
