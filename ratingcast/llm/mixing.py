@@ -28,7 +28,7 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2.0
 #: Documents that one task decides together, and those it leaves to the next round.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 LANDING_ROWS = 12
 _NEAR = 1e-9
 
