@@ -73,7 +73,9 @@ def _read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     try:
         # The batch folders also appear as a partition column; keep the logged columns.
         return spark.read.schema(schema).parquet(root).select(*empty.columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
 
 
