@@ -4,7 +4,8 @@ A sketch takes the two lowest of a document's hashed five-word shingles, repeate
 apart by their number, and keeps them in the order of the text. So equal sketches are likely
 for texts that need few edits to become equal, not just for texts of the same words. Texts
 that share one of ``SKETCHES`` sketches with a typical document of that sketch are aligned
-with it; runs of matching words must hold 80 % of the shingles of both.
+with it; runs of matching words must hold 80 % of the shingles of both. Then texts of
+different classes that agree in several sketches meet, in rounds, until one links nothing new.
 
 Equal texts are folded first and classes are components of links, so a large group costs
 one alignment or a few for each different text, never one for each pair.
@@ -12,6 +13,7 @@ one alignment or a few for each different text, never one for each pair.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,8 @@ from ratingcast.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
+#: Texts that agree in so many neighbouring sketches are closer than those that share one.
+RUNS_OF_SKETCHES = (2, 3, 4)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +170,36 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "words": pa.array(packed, pa.binary())})
 
 
+def _links(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """The pairs of ids whose texts are alike."""
+    side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"words_{name}"))
+    compared = pairs.join(side("a"), "a").join(side("b"), "b")
+    compared = compared.mapInArrow(_verify(least), "a long, b long, similarity double")
+    return compared.where(F.col("similarity") >= least).select("a", "b")
+
+
+def _pairs_between_classes(texts: DataFrame, classes: DataFrame, sketches: int, number: int) -> DataFrame:
+    """Pairs of a text with one drawn from those that share two or more neighbouring
+    sketches with it, where the classes differ. Each ``number`` draws others."""
+    of_text = F.col("sketches")
+    runs = [
+        F.xxhash64(*(of_text[(first + i) % sketches] for i in range(length)))
+        for length in RUNS_OF_SKETCHES
+        for first in range(sketches)
+    ]
+    component = F.coalesce("component_id", "id").alias("component_id")
+    found = texts.join(classes, "id", "left").select("id", component, F.posexplode(F.array(*runs)).alias("run", "value"))
+    draw = F.xxhash64("id", "run", F.lit(number))
+    drawn = found.groupBy("run", "value").agg(
+        F.min("component_id").alias("low"),
+        F.max("component_id").alias("high"),
+        F.max_by("id", draw).alias("b"),
+        F.max_by("component_id", draw).alias("other"),
+    )
+    pairs = found.join(drawn.where("low < high"), ["run", "value"]).where("component_id <> other")
+    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+
+
 def near_duplicates(
     documents: DataFrame, least: float = SIMILARITY, sketches: int = SKETCHES
 ) -> DataFrame:
@@ -201,14 +235,16 @@ def near_duplicates(
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     words = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
     words = materialize(words.mapInArrow(_word_batches, "id long, words binary"))
-    side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"words_{name}"))
-    links = (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .mapInArrow(_verify(least), "a long, b long, similarity double")
-        .where(F.col("similarity") >= least)
-    )
-    classes = component_ids(links.select("a", "b"))
+    links = materialize(_links(pairs, words, least))
+    classes = component_ids(links)
+    # Texts that the typical ones miss: only those that met another in a sketch can link.
+    met = materialize(texts.select("id", "sketches").join(words.select("id"), "id", "left_semi"))
+    for number in itertools.count():
+        more = materialize(_links(_pairs_between_classes(met, classes, sketches, number), words, least))
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        classes = component_ids(links)
     texts = texts.select("words_key", "id").join(classes, "id", "left")
     texts = texts.select("words_key", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

@@ -46,6 +46,19 @@ def test_classes_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_versions_that_drift_apart_stay_one_class(spark):
+    rng = random.Random(4)
+    versions = [[f"w{rng.randrange(9000)}" for _ in range(150)]]
+    while len(versions) < 80:
+        edited = list(versions[-1])
+        for _ in range(2):
+            edited[rng.randrange(150)] = f"e{rng.randrange(10**6)}"
+        versions.append(edited)
+    rows = [(i, " ".join(words)) for i, words in enumerate(versions)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_alignment_finds_kept_words():
     a = np.arange(50, dtype=np.uint64)
     b = np.concatenate([a[:10], [99], a[11:20], a[22:40], [98, 97], a[40:]]).astype(np.uint64)
