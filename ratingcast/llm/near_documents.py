@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratingcast.llm import textarrays as ta
 from ratingcast.llm.components import component_ids
+from ratingcast.llm.joins import broadcast_if_small
 from ratingcast.sources.storage import materialize
 from ratingcast.sources.tables import read_table
 
@@ -178,26 +179,26 @@ def _links(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     return compared.where(F.col("similarity") >= least).select("a", "b")
 
 
-def _pairs_between_classes(texts: DataFrame, classes: DataFrame, sketches: int, number: int) -> DataFrame:
-    """Pairs of a text with one drawn from those that share two or more neighbouring
-    sketches with it, where the classes differ. Each ``number`` draws others."""
-    of_text = F.col("sketches")
-    runs = [
-        F.xxhash64(*(of_text[(first + i) % sketches] for i in range(length)))
-        for length in RUNS_OF_SKETCHES
-        for first in range(sketches)
-    ]
-    component = F.coalesce("component_id", "id").alias("component_id")
-    found = texts.join(classes, "id", "left").select("id", component, F.posexplode(F.array(*runs)).alias("run", "value"))
-    draw = F.xxhash64("id", "run", F.lit(number))
-    drawn = found.groupBy("run", "value").agg(
-        F.min("component_id").alias("low"),
-        F.max("component_id").alias("high"),
-        F.max_by("id", draw).alias("b"),
-        F.max_by("component_id", draw).alias("other"),
-    )
-    pairs = found.join(drawn.where("low < high"), ["run", "value"]).where("component_id <> other")
-    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+def _of_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    component = F.coalesce("component_id", "id")
+    return texts.join(classes, "id", "left").withColumn("component_id", component)
+
+
+def _across_classes(groups: DataFrame) -> DataFrame:
+    """Rows (id, component_id, key) whose key several classes share."""
+    ends = groups.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    mixed = materialize(ends.where("low < high").select("key"))
+    return materialize(groups.join(broadcast_if_small(mixed), "key", "left_semi"))
+
+
+def _drawn_pairs(groups: DataFrame, number: int) -> DataFrame:
+    """Pairs of each text with two drawn from each of its groups, where the classes differ.
+    Each ``number`` draws others."""
+    text, draw = F.struct("id", "component_id"), F.xxhash64("id", "key", F.lit(number))
+    drawn = groups.groupBy("key").agg(F.array(F.min_by(text, draw), F.max_by(text, draw)).alias("drawn"))
+    pairs = groups.join(drawn.select("key", F.explode("drawn").alias("other")), "key")
+    pairs = pairs.where("component_id <> other.component_id")
+    return pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -237,14 +238,22 @@ def near_duplicates(
     words = materialize(words.mapInArrow(_word_batches, "id long, words binary"))
     links = materialize(_links(pairs, words, least))
     classes = component_ids(links)
-    # Texts that the typical ones miss: only those that met another in a sketch can link.
-    met = materialize(texts.select("id", "sketches").join(words.select("id"), "id", "left_semi"))
+    # Links that the typical texts miss. Classes only grow, so fewer groups remain each time.
+    runs = [
+        F.xxhash64(F.lit(length), F.lit(first), *(F.col("sketches")[(first + i) % sketches] for i in range(length)))
+        for length in RUNS_OF_SKETCHES
+        for first in range(sketches)
+    ]
+    met = texts.select("id", "sketches").join(words.select("id"), "id", "left_semi")
+    groups = _of_classes(met, classes).select("id", "component_id", F.explode(F.array(*runs)).alias("key"))
     for number in itertools.count():
-        more = materialize(_links(_pairs_between_classes(met, classes, sketches, number), words, least))
+        groups = _across_classes(groups)
+        more = materialize(_links(_drawn_pairs(groups, number), words, least))
         if more.isEmpty():
             break
         links = links.unionByName(more)
         classes = component_ids(links)
+        groups = _of_classes(groups.drop("component_id"), classes)
     texts = texts.select("words_key", "id").join(classes, "id", "left")
     texts = texts.select("words_key", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
