@@ -5,7 +5,8 @@ apart by their number, and keeps them in the order of the text. So equal sketche
 for texts that need few edits to become equal, not just for texts of the same words. Texts
 that share one of ``SKETCHES`` sketches with a typical document of that sketch are aligned
 with it; runs of matching words must hold 80 % of the shingles of both. Then texts of
-different classes that agree in several sketches meet, in rounds, until one links nothing new.
+different classes that share a sketch meet. Groups too large for each text to meet all others
+are split by more and more of the next sketches, so the closest texts stay together longest.
 
 Equal texts are folded first and classes are components of links, so a large group costs
 one alignment or a few for each different text, never one for each pair.
@@ -30,8 +31,12 @@ from ratingcast.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
-#: Texts that agree in so many neighbouring sketches are closer than those that share one.
-RUNS_OF_SKETCHES = (2, 3, 4)
+#: So many others of its group a text is compared with before the group is split.
+MEETINGS = 16
+#: In so many neighbouring sketches the texts of a group agree, from one split to the next.
+RUNS_OF_SKETCHES = (1, 2, 3, 4, 6, 8)
+#: Bits of the outline that tells clearly different texts apart without their words.
+OUTLINE_BITS = 256
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,8 +46,24 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ta.word_values(data, starts, ends), bounds
 
 
-def sketch(words: np.ndarray, bounds: np.ndarray, sketches: int) -> np.ndarray:
-    """One row of Order MinHash values for each text that has words."""
+def outline(shingles: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """One bit of the lowest shingle in each of ``OUTLINE_BITS`` bins, as 64-bit values. Two
+    texts differ in about half of the bins that (1 - similarity) of their shingles fill."""
+    drawn = ta.mix(shingles + ta.BASE)
+    lowest = np.full(texts * OUTLINE_BITS, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(lowest, text * OUTLINE_BITS + (drawn % np.uint64(OUTLINE_BITS)).astype(np.int64), drawn)
+    bits = (lowest >> np.uint64(32)) & (lowest != np.iinfo(np.uint64).max)
+    return np.packbits((bits & np.uint64(1)).astype(np.uint8)).view(np.int64).reshape(texts, -1)
+
+
+def most_differing_bits(least: float) -> int:
+    """Texts of similarity ``least`` differ in more bits of their outlines once in ten million."""
+    share = (1 - least) / 2
+    return int(OUTLINE_BITS * share + 5.5 * (OUTLINE_BITS * share * (1 - share)) ** 0.5) + 1
+
+
+def sketch(words: np.ndarray, bounds: np.ndarray, sketches: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of Order MinHash values and an outline for each text that has words."""
     texts = np.flatnonzero(np.diff(bounds))
     spans = ta.Spans(words)
     # Texts shorter than a shingle count as one.
@@ -51,6 +72,7 @@ def sketch(words: np.ndarray, bounds: np.ndarray, sketches: int) -> np.ndarray:
     text = np.repeat(np.arange(len(texts)), count)
     at = np.arange(count.sum()) - begin[text] + bounds[texts][text]
     shingles = spans(at, np.minimum(at + SHINGLE_WORDS, bounds[texts + 1][text]))
+    outlines = outline(shingles, text, len(texts))
     # Number the repeats of a shingle within its text.
     labelled = ta.mix(shingles + ta.mix(text.astype(np.uint64) + ta.BASE))
     order = np.argsort(labelled, kind="stable")
@@ -70,7 +92,7 @@ def sketch(words: np.ndarray, bounds: np.ndarray, sketches: int) -> np.ndarray:
             drawn[found] = np.iinfo(np.uint64).max
         first, second = np.minimum(*lowest), np.maximum(*lowest)
         result[:, number] = ta.mix(shingles[first] * ta.BASE + shingles[second])
-    return result
+    return result.view(np.int64), outlines
 
 
 def _sketch_batches(sketches: int):
@@ -80,14 +102,15 @@ def _sketch_batches(sketches: int):
             has_words = np.diff(bounds) > 0
             spans = ta.Spans(words)
             low, high = spans(bounds[:-1], bounds[1:]), ta.Spans(ta.mix(words))(bounds[:-1], bounds[1:])
-            found = iter(sketch(words, bounds, sketches).view(np.int64).tolist())
+            values, outlines = (iter(x.tolist()) for x in sketch(words, bounds, sketches))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch["doc_id"],
                     "words_key": pa.array(
                         [f"{a:016x}{b:016x}" if ok else None for a, b, ok in zip(low, high, has_words)], pa.string()
                     ),
-                    "sketches": pa.array([next(found) if ok else [] for ok in has_words], pa.list_(pa.int64())),
+                    "sketches": pa.array([next(values) if ok else [] for ok in has_words], pa.list_(pa.int64())),
+                    "outline": pa.array([next(outlines) if ok else [] for ok in has_words], pa.list_(pa.int64())),
                 }
             )
 
@@ -179,28 +202,38 @@ def _links(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     return compared.where(F.col("similarity") >= least).select("a", "b")
 
 
-def _of_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    component = F.coalesce("component_id", "id")
-    return texts.join(classes, "id", "left").withColumn("component_id", component)
-
-
 def _across_classes(groups: DataFrame) -> DataFrame:
-    """Rows (id, component_id, key) whose key several classes share."""
-    ends = groups.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    mixed = materialize(ends.where("low < high").select("key"))
-    return materialize(groups.join(broadcast_if_small(mixed), "key", "left_semi"))
-
-
-def _drawn_pairs(groups: DataFrame, number: int) -> DataFrame:
-    """Pairs of each text with two drawn from each of its groups, where the classes differ.
-    Each ``number`` draws others."""
-    text, draw = F.struct("id", "component_id"), F.xxhash64("id", "key", F.lit(number))
-    drawn = groups.groupBy("key").agg(F.array(F.min_by(text, draw), F.max_by(text, draw)).alias("drawn"))
-    pairs = groups.join(drawn.select("key", F.explode("drawn").alias("other")), "key")
-    pairs = pairs.where("component_id <> other.component_id")
+    """The rows whose key several classes share, with n, the number of rows of that key."""
+    ends = groups.groupBy("key").agg(
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n")
+    )
+    mixed = materialize(ends.where("low < high").select("key", "n"))
+    return materialize(groups.join(broadcast_if_small(mixed), "key"))
+
+
+def _meetings(groups: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs of each text with up to ``MEETINGS`` others of each of its groups: all others, or
+    drawn ones in a larger group. Pairs of one class or with too different outlines are left out."""
+    draw = F.xxhash64("id", "key")
+    place = F.when(F.col("n") <= MEETINGS, F.col("id")).otherwise(F.pmod(draw, F.lit(MEETINGS)))
+    text = F.struct("id", "component_id", "outline")
+    drawn = groups.groupBy("key", place.alias("place")).agg(F.min_by(text, draw).alias("other"))
+    bits = sum(
+        F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("other.outline")[i])) for i in range(OUTLINE_BITS // 64)
+    )
+    pairs = groups.join(drawn, "key").where((F.col("component_id") != F.col("other.component_id")) & (bits <= most_bits))
     return pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct()
 
 
+def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (id, component_id) after further links between ids."""
+    side = lambda name: classes.select(F.col("id").alias(name), F.col("component_id").alias(f"class_{name}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    merged = component_ids(between).select(F.col("id").alias("component_id"), F.col("component_id").alias("lower"))
+    merged = classes.join(broadcast_if_small(materialize(merged)), "component_id", "left")
+    return materialize(merged.select("id", F.coalesce("lower", "component_id").alias("component_id")))
+
+
 def near_duplicates(
     documents: DataFrame, least: float = SIMILARITY, sketches: int = SKETCHES
 ) -> DataFrame:
@@ -214,12 +247,12 @@ def near_duplicates(
     """
     sketched = materialize(
         documents.select("doc_id", "text").mapInArrow(
-            _sketch_batches(sketches), "doc_id long, words_key string, sketches array<long>"
+            _sketch_batches(sketches), "doc_id long, words_key string, sketches array<long>, outline array<long>"
         )
     )
     usable = sketched.where("doc_id is not null and words_key is not null")
     texts = usable.groupBy("words_key").agg(
-        F.min("doc_id").alias("id"), F.first("sketches").alias("sketches")
+        F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"), F.first("outline").alias("outline")
     )
     found = texts.select("id", F.posexplode("sketches").alias("number", "value"))
     shared = found.groupBy("number", "value").agg(F.count("*").alias("n")).where("n > 1")
@@ -236,24 +269,26 @@ def near_duplicates(
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     words = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
     words = materialize(words.mapInArrow(_word_batches, "id long, words binary"))
-    links = materialize(_links(pairs, words, least))
-    classes = component_ids(links)
-    # Links that the typical texts miss. Classes only grow, so fewer groups remain each time.
-    runs = [
-        F.xxhash64(F.lit(length), F.lit(first), *(F.col("sketches")[(first + i) % sketches] for i in range(length)))
-        for length in RUNS_OF_SKETCHES
-        for first in range(sketches)
-    ]
-    met = texts.select("id", "sketches").join(words.select("id"), "id", "left_semi")
-    groups = _of_classes(met, classes).select("id", "component_id", F.explode(F.array(*runs)).alias("key"))
-    for number in itertools.count():
-        groups = _across_classes(groups)
-        more = materialize(_links(_drawn_pairs(groups, number), words, least))
-        if more.isEmpty():
+    classes = component_ids(materialize(_links(pairs, words, least)))
+    # Links that the typical texts miss.
+    met = texts.select("id", "sketches", "outline").join(words.select("id").distinct(), "id", "left_semi")
+    met = materialize(met)
+    classes = met.select("id").join(classes, "id", "left")
+    classes = materialize(classes.select("id", F.coalesce("component_id", "id").alias("component_id")))
+    groups = found.select("id", F.col("number").alias("first"), F.xxhash64("number", "value").alias("key"))
+    groups = groups.join(met.select("id", "outline"), "id")
+    for length, longer in itertools.zip_longest(RUNS_OF_SKETCHES, RUNS_OF_SKETCHES[1:]):
+        groups = _across_classes(groups.join(classes, "id"))
+        more = materialize(_links(_meetings(groups, most_differing_bits(least)), words, least))
+        if not more.isEmpty():
+            classes = _merge_classes(classes, more)
+        groups = groups.where(F.col("n") > MEETINGS).select("id", "first", "key", "outline")
+        if longer is None or groups.isEmpty():
             break
-        links = links.unionByName(more)
-        classes = component_ids(links)
-        groups = _of_classes(groups.drop("component_id"), classes)
+        # The sketches form a ring, so each can begin a run of any length.
+        following = [F.col("sketches")[(F.col("first") + i) % sketches] for i in range(length, longer)]
+        groups = groups.join(met.select("id", "sketches"), "id")
+        groups = groups.select("id", "outline", "first", F.xxhash64("key", *following).alias("key"))
     texts = texts.select("words_key", "id").join(classes, "id", "left")
     texts = texts.select("words_key", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
