@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingcast.llm import textarrays as ta
@@ -56,10 +56,17 @@ def outline(shingles: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return np.packbits((bits & np.uint64(1)).astype(np.uint8)).view(np.int64).reshape(texts, -1)
 
 
-def most_differing_bits(least: float) -> int:
-    """Texts of similarity ``least`` differ in more bits of their outlines once in ten million."""
+def _may_be_alike(one: str, two: str, least: float) -> Column:
+    """Whether the outlines of two texts, each with the number of distinct shingles at its
+    end, allow a similarity of ``least``. Such texts differ in a known number of shingles at
+    most, and in no more bits; longer ones differ in more than ``chance`` bits once in ten
+    million pairs."""
+    values = OUTLINE_BITS // 64
+    bits = sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(two)[i])) for i in range(values))
+    shingles = F.col(one)[values] + F.col(two)[values]
     share = (1 - least) / 2
-    return int(OUTLINE_BITS * share + 5.5 * (OUTLINE_BITS * share * (1 - share)) ** 0.5) + 1
+    chance = OUTLINE_BITS * share + 5.5 * (OUTLINE_BITS * share * (1 - share)) ** 0.5
+    return bits <= F.least(shingles * ((1 - least) / (1 + least)) + 1e-6, F.lit(chance))
 
 
 def sketch(words: np.ndarray, bounds: np.ndarray, sketches: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +84,8 @@ def sketch(words: np.ndarray, bounds: np.ndarray, sketches: int) -> tuple[np.nda
     labelled = ta.mix(shingles + ta.mix(text.astype(np.uint64) + ta.BASE))
     order = np.argsort(labelled, kind="stable")
     new = np.concatenate([[True], labelled[order][1:] != labelled[order][:-1]])[: len(order)]
+    distinct = np.bincount(text[order[new]], minlength=len(texts))
+    outlines = np.column_stack([outlines, distinct])
     repeat = np.empty(len(order), np.uint64)
     repeat[order] = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
     shingles = ta.mix(shingles + repeat * ta.BASE)
@@ -211,17 +220,15 @@ def _across_classes(groups: DataFrame) -> DataFrame:
     return materialize(groups.join(broadcast_if_small(mixed), "key"))
 
 
-def _meetings(groups: DataFrame, most_bits: int) -> DataFrame:
+def _meetings(groups: DataFrame, least: float) -> DataFrame:
     """Pairs of each text with up to ``MEETINGS`` others of each of its groups: all others, or
     drawn ones in a larger group. Pairs of one class or with too different outlines are left out."""
     draw = F.xxhash64("id", "key")
     place = F.when(F.col("n") <= MEETINGS, F.col("id")).otherwise(F.pmod(draw, F.lit(MEETINGS)))
     text = F.struct("id", "component_id", "outline")
     drawn = groups.groupBy("key", place.alias("place")).agg(F.min_by(text, draw).alias("other"))
-    bits = sum(
-        F.bit_count(F.col("outline")[i].bitwiseXOR(F.col("other.outline")[i])) for i in range(OUTLINE_BITS // 64)
-    )
-    pairs = groups.join(drawn, "key").where((F.col("component_id") != F.col("other.component_id")) & (bits <= most_bits))
+    pairs = groups.join(drawn, "key").where("component_id <> other.component_id")
+    pairs = pairs.where(_may_be_alike("outline", "other.outline", least))
     return pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct()
 
 
@@ -269,17 +276,19 @@ def near_duplicates(
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     words = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
     words = materialize(words.mapInArrow(_word_batches, "id long, words binary"))
-    classes = component_ids(materialize(_links(pairs, words, least)))
-    # Links that the typical texts miss.
     met = texts.select("id", "sketches", "outline").join(words.select("id").distinct(), "id", "left_semi")
     met = materialize(met)
+    side = lambda name: met.select(F.col("id").alias(name), F.col("outline").alias(f"outline_{name}"))
+    close = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_alike("outline_a", "outline_b", least))
+    classes = component_ids(materialize(_links(close.select("a", "b"), words, least)))
+    # Links that the typical texts miss.
     classes = met.select("id").join(classes, "id", "left")
     classes = materialize(classes.select("id", F.coalesce("component_id", "id").alias("component_id")))
     groups = found.select("id", F.col("number").alias("first"), F.xxhash64("number", "value").alias("key"))
     groups = groups.join(met.select("id", "outline"), "id")
     for length, longer in itertools.zip_longest(RUNS_OF_SKETCHES, RUNS_OF_SKETCHES[1:]):
         groups = _across_classes(groups.join(classes, "id"))
-        more = materialize(_links(_meetings(groups, most_differing_bits(least)), words, least))
+        more = materialize(_links(_meetings(groups, least), words, least))
         if not more.isEmpty():
             classes = _merge_classes(classes, more)
         groups = groups.where(F.col("n") > MEETINGS).select("id", "first", "key", "outline")
