@@ -47,26 +47,31 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def outline(shingles: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """One bit of the lowest shingle in each of ``OUTLINE_BITS`` bins, as 64-bit values. Two
-    texts differ in about half of the bins that (1 - similarity) of their shingles fill."""
+    """Shingles are dealt into ``OUTLINE_BITS`` bins. Returns, as 64-bit values, one bit of the
+    lowest shingle in each bin, then one for each bin that tells whether it is filled. The
+    first tell long texts apart, the others short ones."""
     drawn = ta.mix(shingles + ta.BASE)
     lowest = np.full(texts * OUTLINE_BITS, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(lowest, text * OUTLINE_BITS + (drawn % np.uint64(OUTLINE_BITS)).astype(np.int64), drawn)
-    bits = (lowest >> np.uint64(32)) & (lowest != np.iinfo(np.uint64).max)
-    return np.packbits((bits & np.uint64(1)).astype(np.uint8)).view(np.int64).reshape(texts, -1)
+    filled = lowest != np.iinfo(np.uint64).max
+    drawn_bit = filled & ((lowest >> np.uint64(32)) & np.uint64(1)).astype(bool)
+    return np.column_stack([np.packbits(x).view(np.int64).reshape(texts, -1) for x in (drawn_bit, filled)])
 
 
 def _may_be_alike(one: str, two: str, least: float) -> Column:
     """Whether the outlines of two texts, each with the number of distinct shingles at its
     end, allow a similarity of ``least``. Such texts differ in a known number of shingles at
-    most, and in no more bits; longer ones differ in more than ``chance`` bits once in ten
-    million pairs."""
+    most, and in no more bins; longer ones differ in more than ``chance`` drawn bits once in
+    ten million pairs."""
     values = OUTLINE_BITS // 64
-    bits = sum(F.bit_count(F.col(one)[i].bitwiseXOR(F.col(two)[i])) for i in range(values))
-    shingles = F.col(one)[values] + F.col(two)[values]
+    differ = [F.col(one)[i].bitwiseXOR(F.col(two)[i]) for i in range(2 * values)]
+    drawn, filled = differ[:values], differ[values:]
+    bins = sum(F.bit_count(x.bitwiseOR(y)) for x, y in zip(drawn, filled))
+    shingles = F.col(one)[2 * values] + F.col(two)[2 * values]
     share = (1 - least) / 2
     chance = OUTLINE_BITS * share + 5.5 * (OUTLINE_BITS * share * (1 - share)) ** 0.5
-    return bits <= F.least(shingles * ((1 - least) / (1 + least)) + 1e-6, F.lit(chance))
+    few_bins = bins <= shingles * ((1 - least) / (1 + least)) + 1e-6
+    return few_bins & (sum(F.bit_count(x) for x in drawn) <= chance)
 
 
 def sketch(words: np.ndarray, bounds: np.ndarray, sketches: int) -> tuple[np.ndarray, np.ndarray]:
