@@ -1,10 +1,12 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
 A vector is described by its ``PREFIX`` nearest reference points (pivots). Each pivot has a
-list of the vectors that name it; two vectors are compared if they share two or more pivots,
-in the list of the lowest that they share, and linked if their cosine in double precision
-reaches the threshold. The pivots are a sample of the vectors, about the square root of
-their number; every vector is indexed.
+list of the vectors that name it; two vectors are compared if they share a pivot, in the
+list of the lowest that they share, and linked if their cosine in double precision reaches
+the threshold. The pivots come from a sample of the vectors, about the square root of their
+number; every vector is indexed. No two pivots lie within twice the angle of a link: in a
+crowded region, vectors would otherwise choose among many pivots that are about as near, and
+close ones would share none.
 
 Equal vectors are folded first. A long list is cut into blocks, and each pair of blocks is
 a task of its own, so that one crowded region doesn't end up in one task.
@@ -26,7 +28,6 @@ from ratingcast.sources.tables import read_table
 
 LEAST_COSINE = 0.95
 PREFIX = 6
-SHARED = 2
 #: The sample of reference points has at most so many rows.
 MOST_PIVOTS = 2048
 BLOCK_ROWS = 300
@@ -40,6 +41,15 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
+def _spread(points: np.ndarray, least: float) -> np.ndarray:
+    """The points without those within twice the angle of ``least`` of an earlier one."""
+    most, kept = 2 * least**2 - 1 if least > 0 else -1.0, np.ones(len(points), bool)
+    for i in range(len(points)):
+        if kept[i]:
+            kept[i + 1 :] &= points[i + 1 :] @ points[i] < most
+    return points[kept]
+
+
 def _describe(pivots: dict[int, np.ndarray], prefix: int):
     """Adds the nearest pivots. A length of vectors with under ``prefix`` pivots has shorter
     descriptions, one without any has a single list."""
@@ -75,7 +85,7 @@ def _first_reachable(order: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
         first = nearer
 
 
-def _compare(least: float, shared: int):
+def _compare(least: float):
     """Links among the rows of one or two blocks of a pivot's list: for each vector, how many
     rows of the table it links with and the lowest id that these links reach."""
 
@@ -92,7 +102,7 @@ def _compare(least: float, shared: int):
             a, b = a[a < b], b[a < b]
         in_both = (near[a][:, :, None] == near[b][:, None, :]).any(2)
         first = np.where(in_both, near[a], np.iinfo(np.int32).max).min(1, initial=np.iinfo(np.int32).max)
-        found = (in_both.sum(1) >= min(shared, near.shape[1])) & (first == pivot)
+        found = first == pivot
         a, b = np.concatenate([a[found], b[found]]), np.concatenate([b[found], a[found]])
         links = np.zeros(len(ids), np.int64)
         np.add.at(links, a, copies[b])
@@ -107,8 +117,8 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     least_cosine: float = LEAST_COSINE,
     prefix: int = PREFIX,
-    shared: int = SHARED,
     block_rows: int = BLOCK_ROWS,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Links between vectors whose cosine is at least ``least_cosine``, and their components.
 
@@ -116,7 +126,8 @@ def near_duplicate_vectors(
     vec_id, n_links (other vectors linked directly), component_id (lowest vec_id that links
     reach) and kept (whether it is that one). Vectors that are null, empty or zero or hold a
     null, NaN or infinite number link with nothing, nor do vectors of different lengths or
-    rows without an id. Other columns are ignored.
+    rows without an id. Other columns are ignored. Pivots are chosen from ``sample_rows``
+    vectors, by default about the square root of their number.
     """
     vector = F.col("embedding").cast("array<float>")
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -129,10 +140,12 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
     distinct = materialize(distinct)
-    number = min(MOST_PIVOTS, math.isqrt(distinct.count()) + 1)
+    number = sample_rows or min(MOST_PIVOTS, math.isqrt(distinct.count()) + 1)
     sample = distinct.orderBy(F.xxhash64("vector_key"), "vector_key").limit(number).select("vector").toArrow()["vector"]
     sizes = np.array(pa.compute.list_value_length(sample))
-    pivots = {int(n): _unit(sample.filter(pa.array(sizes == n)).combine_chunks()) for n in np.unique(sizes)}
+    pivots = {
+        int(n): _spread(_unit(sample.filter(pa.array(sizes == n)).combine_chunks()), least_cosine) for n in np.unique(sizes)
+    }
     indexed = materialize(
         distinct.select("id", "copies", "vector").mapInArrow(_describe(pivots, prefix), _INDEXED)
     )
@@ -149,7 +162,7 @@ def near_duplicate_vectors(
     links = materialize(
         tasks.drop("blocks", "other")
         .groupBy("length", "pivot", "low", "high")
-        .applyInArrow(_compare(least_cosine, shared), "id long, links long, lowest long")
+        .applyInArrow(_compare(least_cosine), "id long, links long, lowest long")
     )
     classes = component_ids(links.select(F.col("id").alias("a"), F.col("lowest").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))

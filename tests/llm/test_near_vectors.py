@@ -30,6 +30,25 @@ def test_links_match_brute_force(spark):
     assert found[1].component_id == min(1, found[1].component_id)
 
 
+def test_links_in_a_crowded_region(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=64)
+    # A third of the vectors lie in two groups, one tight and one that links only in part.
+    tight = centre + rng.normal(size=(800, 64)) * 0.1
+    loose = -centre + rng.normal(size=(800, 64)) * 0.25
+    vectors = np.concatenate([tight, loose, rng.normal(size=(3200, 64))]).astype(np.float32)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), sample_rows=2048).select("vec_id", "n_links").collect()
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(1) - 1
+    links = np.array([r.n_links for r in sorted(got, key=lambda r: r.vec_id)])
+    assert expected[:800].sum() > 600_000 and expected[800:1600].sum() > 1000
+    assert (links <= expected).all()
+    for group in (slice(0, 800), slice(800, 1600)):
+        assert links[group].sum() >= 0.99 * expected[group].sum(), (links[group].sum(), expected[group].sum())
+
+
 def test_chains_are_one_class(spark):
     ids = np.random.default_rng(1).permutation(24)
     turn = np.arange(24) * np.pi / 12.5  # 14.4 degrees: only neighbours link
