@@ -32,6 +32,8 @@ LEAST_SHARE = 0.1
 LEAST_COUNT = 3
 #: Bits in a word of the filter; more languages take more words.
 WORD_BITS = 63
+#: Fewer n-grams say little: a name or a rare word may hold them all.
+LEAST_NGRAMS = 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -146,13 +148,15 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 def keep_known_languages(documents: DataFrame, filters: LanguageFilters, least_score: float) -> DataFrame:
     """The rows of ``documents``, unchanged, whose text is in a learned language with a score
-    of ``least_score`` or more."""
+    of ``least_score`` or more. Texts with letters but under ``LEAST_NGRAMS`` n-grams are too
+    short to judge and stay."""
     shared = documents.sparkSession.sparkContext.broadcast(filters)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.pieces(batches):
             names, score = classify(shared.value, batch["text"])
-            yield batch.filter(pa.array((np.array(names) != UNKNOWN) & (score >= least_score)))
+            short = np.diff(ta.text_bytes(batch["text"])[1]) < LEAST_NGRAMS + NGRAM_BYTES - 1
+            yield batch.filter(pa.array((np.array(names) != UNKNOWN) & (short | (score >= least_score))))
 
     return documents.mapInArrow(scan, documents.schema)
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ratingcast.llm.language import document_languages, identify_languages, learn_languages
+from ratingcast.llm.language import document_languages, identify_languages, keep_known_languages, learn_languages
 
 
 def test_accuracy_on_held_out_documents(spark, data_root):
@@ -30,6 +30,15 @@ def test_odd_rows(spark):
     assert identify_languages(documents.limit(0), filters).count() == 0
 
 
+def test_short_texts_with_letters_are_kept(spark):
+    schema = "doc_id long, text string, lang string"
+    learned = spark.createDataFrame([(i, "the cat and the dog " * 3, "en") for i in range(5)], schema)
+    texts = ["Re.", "A.", "Zoë Quix", "the dog and the cat and", "zvqx jkwp " * 9, "12.", "", None]
+    documents = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], schema)
+    kept = keep_known_languages(documents, learn_languages(learned), 0.3).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3]
+
+
 def test_more_languages_than_bits_in_a_word(spark):
     rows = [(i, chr(0x4E00 + i % 70) * 30, f"l{i % 70:02}") for i in range(140)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
