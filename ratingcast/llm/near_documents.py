@@ -7,6 +7,8 @@ that share one of ``SKETCHES`` sketches with a typical document of that sketch a
 with it; runs of matching words must hold 80 % of the shingles of both. Then texts of
 different classes that share a sketch meet. Groups too large for each text to meet all others
 are split by more and more of the next sketches, so the closest texts stay together longest.
+Where such a group still holds several classes, its texts meet by their rarest shingles, of
+which alike texts always share one.
 
 Equal texts are folded first and classes are components of links, so a large group costs
 one alignment or a few for each different text, never one for each pair.
@@ -37,6 +39,8 @@ MEETINGS = 16
 RUNS_OF_SKETCHES = (1, 2, 3, 4, 6, 8)
 #: Bits of the outline that tells clearly different texts apart without their words.
 OUTLINE_BITS = 256
+#: Slots of the table that tells rare shingles from common ones.
+COUNT_SLOTS = 1 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -237,6 +241,68 @@ def _meetings(groups: DataFrame, least: float) -> DataFrame:
     return pairs.select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct()
 
 
+def _distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Id, distinct shingles and their slots for each text; those shorter than a shingle are
+    alike only if equal and left out."""
+    for batch in batches:
+        for number, packed in zip(batch["id"].to_pylist(), batch["words"].to_pylist()):
+            words = np.frombuffer(packed, np.uint64)
+            if len(words) >= SHINGLE_WORDS:
+                found = np.unique(ta.Spans(words).grams(SHINGLE_WORDS)[: len(words) - SHINGLE_WORDS + 1])
+                yield number, found, (ta.mix(found) % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    for _, _, slots in _distinct_shingles(batches):
+        np.add.at(counts, slots, 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"slot": used, "n": counts[used]})
+
+
+def _rarest(counts, least: float):
+    """The rarest shingles of each text, as many as it can lack in a longer or shorter alike
+    text and one more, with their place in the order from rare to common."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, found, slots in _distinct_shingles(batches):
+            size = len(found)
+            order = np.lexsort((found, counts.value[slots]))[: size - int(np.ceil(least * size - 1e-6)) + 1]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": np.full(len(order), number),
+                    "key": found[order].view(np.int64),
+                    "place": np.arange(len(order)),
+                    "size": np.full(len(order), size),
+                }
+            )
+
+    return scan
+
+
+def _meetings_by_rare_shingles(words: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of different classes that can share enough shingles to be alike.
+
+    With the shingles of all texts in one order, two alike texts share one among the first of
+    both, and from the first that they share on, enough are left in both."""
+    slots = words.mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[np.array(slots["slot"])] = np.array(slots["n"])
+    shared = words.sparkSession.sparkContext.broadcast(counts)
+    rare = materialize(words.mapInArrow(_rarest(shared, least), "id long, key long, place long, size long"))
+    rare = _across_classes(rare.join(classes, "id")).drop("n")
+    side = lambda name: rare.select("key", *(F.col(c).alias(f"{c}_{name}") for c in rare.columns if c != "key"))
+    both = least / (1 + least) * (F.col("size_a") + F.col("size_b")) - 1e-6
+    # The shorter text of an alike pair lacks fewer shingles of the other.
+    short = side("a").where(F.col("size_a") - F.col("place_a") >= 2 * least / (1 + least) * F.col("size_a") - 1e-6)
+    pairs = short.join(side("b"), "key").where(
+        (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
+        & (F.col("component_id_a") != F.col("component_id_b"))
+        & (F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= both)
+    )
+    return pairs.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
+
+
 def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` (id, component_id) after further links between ids."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("component_id").alias(f"class_{name}"))
@@ -284,25 +350,36 @@ def near_duplicates(
     met = texts.select("id", "sketches", "outline").join(words.select("id").distinct(), "id", "left_semi")
     met = materialize(met)
     side = lambda name: met.select(F.col("id").alias(name), F.col("outline").alias(f"outline_{name}"))
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_alike("outline_a", "outline_b", least))
-    classes = component_ids(materialize(_links(close.select("a", "b"), words, least)))
+    screen = lambda pairs: (
+        pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_alike("outline_a", "outline_b", least)).select("a", "b")
+    )
+    classes = component_ids(materialize(_links(screen(pairs), words, least)))
     # Links that the typical texts miss.
     classes = met.select("id").join(classes, "id", "left")
     classes = materialize(classes.select("id", F.coalesce("component_id", "id").alias("component_id")))
     groups = found.select("id", F.col("number").alias("first"), F.xxhash64("number", "value").alias("key"))
     groups = groups.join(met.select("id", "outline"), "id")
+    large = None
     for length, longer in itertools.zip_longest(RUNS_OF_SKETCHES, RUNS_OF_SKETCHES[1:]):
         groups = _across_classes(groups.join(classes, "id"))
         more = materialize(_links(_meetings(groups, least), words, least))
         if not more.isEmpty():
             classes = _merge_classes(classes, more)
         groups = groups.where(F.col("n") > MEETINGS).select("id", "first", "key", "outline")
+        large = groups.select("id", "key") if large is None else large
         if longer is None or groups.isEmpty():
             break
         # The sketches form a ring, so each can begin a run of any length.
         following = [F.col("sketches")[(F.col("first") + i) % sketches] for i in range(length, longer)]
         groups = groups.join(met.select("id", "sketches"), "id")
         groups = groups.select("id", "outline", "first", F.xxhash64("key", *following).alias("key"))
+    # Drawn texts may have missed a link in a large group.
+    apart = materialize(_across_classes(large.join(classes, "id")).select("id").distinct())
+    if not apart.isEmpty():
+        pairs = _meetings_by_rare_shingles(words.join(apart, "id", "left_semi"), classes, least)
+        more = materialize(_links(screen(pairs), words, least))
+        if not more.isEmpty():
+            classes = _merge_classes(classes, more)
     texts = texts.select("words_key", "id").join(classes, "id", "left")
     texts = texts.select("words_key", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

@@ -59,6 +59,20 @@ def test_versions_that_drift_apart_stay_one_class(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_alike_texts_in_a_large_family_with_a_template(spark):
+    rng = random.Random(5)
+    own = lambda n: [f"o{rng.randrange(10**9)}" for _ in range(n)]
+    template = own(404)
+    texts = [template + own(80) for _ in range(500)]
+    # Texts of the family are 71 % alike; these pairs a little over 80 %.
+    texts += [text[:444] + own(40) for text in texts[:100]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), sketches=8).collect()
+    expected = {i: i if i < 500 else i - 500 for i in range(600)}
+    wrong = [r.doc_id for r in got if r.component_id != expected[r.doc_id]]
+    assert not wrong, len(wrong)
+
+
 def test_alignment_finds_kept_words():
     a = np.arange(50, dtype=np.uint64)
     b = np.concatenate([a[:10], [99], a[11:20], a[22:40], [98, 97], a[40:]]).astype(np.uint64)
