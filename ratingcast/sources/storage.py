@@ -1,9 +1,10 @@
 """Shared storage locations and lineage cuts.
 
-Intermediate tables are materialised with reliable checkpoints in the folder the cluster
-names in ``spark.checkpoint.dir``; a lost executor then costs a re-read, not a
-recomputation of the whole upstream plan. Job outputs and streaming state live under
-the same shared folder unless the caller passes explicit locations.
+Intermediate tables are written as Parquet to the folder the cluster names in
+``spark.checkpoint.dir``; a lost executor then costs a re-read, not a recomputation of the
+whole upstream plan, and Spark plans the next step with the real size of the table. Job
+outputs and streaming state live under the same shared folder unless the caller passes
+explicit locations.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +23,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where a local-mode session without a shared folder keeps its temporary one.
 LOCAL_SHARED_CONF = "spark.ratingcast.localSharedDir"
 
+# Folders of intermediate tables that the innermost ``scratch_tables`` block will remove.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -44,17 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The folder ``DataFrame.checkpoint`` writes to, set on the SparkContext from the
-    shared folder when it is not set yet."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    sc.setCheckpointDir(os.path.join(shared_dir(spark), "lineage"))
-    return sc.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A location under the shared folder for job outputs and streaming state.
 
@@ -80,11 +76,40 @@ def fresh_work_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself, in whatever store it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    For jobs that write their results: a DataFrame that is still to be computed after the
+    block would miss them.
+    """
+    made: list[str] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in made:
+            remove(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` to the shared folder and continue from the written copy.
 
     Used where one relation feeds many branches of a plan (the training set) or where
-    the rows must not change between two reads (id indexes).
+    the rows must not change between two reads (id indexes). The copy stays until the
+    surrounding ``scratch_tables`` block ends; without one, the results of a lazy query
+    may still need it.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_work_dir(df.sparkSession, "intermediate")
+    made = _scratch.get()
+    if made is not None:
+        made.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
