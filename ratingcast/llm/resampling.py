@@ -65,7 +65,7 @@ def joined_crc(first: np.ndarray, second: np.ndarray, second_bytes: np.ndarray)
 def word_runs(texts: pa.Array, most_words: int, buckets: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """The number of words of each text; and for runs of 1, 2, ... words, the text and the
     bucket of each run. Null texts have no words."""
-    parts = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string())), _BETWEEN_WORDS)
+    parts = pc.split_pattern_regex(pc.ascii_lower(texts), _BETWEEN_WORDS)
     words, text = pc.list_flatten(parts), pc.list_parent_indices(parts)
     filled = pc.greater(pc.binary_length(words), 0)
     words, text = pc.dictionary_encode(words.filter(filled)), np.array(text.filter(filled))

@@ -38,7 +38,7 @@ def plain(documents, target):
 def test_equals_plain_calculation(spark):
     words = "The cat SAT on Ünder_mat 42 x-ray straße 日本語 " + "w" * 300
     texts = [" ".join(words.split()[(i * j) % 9] for j in range(i % 50)) + "!" * (i % 3) for i in range(300)]
-    texts += [None, "", " \n", "..", "one", "\u0000a\u0000b", "É é", "long " * 30_000]
+    texts += [None, "", " \n", "..", "one", "\u0000a\u0000b", "É é", "é long " * 200_000, "after É", "the end"]
     documents = list(enumerate(texts))
     target = ["the cat sat on the mat 42", None, "straße x ray", ""]
     rows = spark.createDataFrame([(i, t, "own", 7) for i, t in documents], SCHEMA).repartition(5)
