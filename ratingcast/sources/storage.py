@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -23,6 +23,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where a local-mode session without a shared folder keeps its temporary one.
 LOCAL_SHARED_CONF = "spark.ratingcast.localSharedDir"
 
+# Spark then deletes the shuffle files of a query when it ends, not when memory runs short.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Folders of intermediate tables that the innermost ``scratch_tables`` block will remove.
 _scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
@@ -83,16 +86,17 @@ def remove(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[None]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the intermediate tables made inside the block when it ends.
 
-    For jobs that write their results: a DataFrame that is still to be computed after the
-    block would miss them.
+    A DataFrame that is still to be computed after the block would miss them. The block gets
+    a function that writes such a result to a table that stays.
     """
     made: list[str] = []
+    outer = _scratch.get()
     token = _scratch.set(made)
     try:
-        yield
+        yield lambda df: _written_copy(df, outer)
     finally:
         _scratch.reset(token)
         for path in made:
@@ -107,9 +111,21 @@ def materialize(df: DataFrame) -> DataFrame:
     surrounding ``scratch_tables`` block ends; without one, the results of a lazy query
     may still need it.
     """
-    path = fresh_work_dir(df.sparkSession, "intermediate")
-    made = _scratch.get()
-    if made is not None:
-        made.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written_copy(df, _scratch.get())
+
+
+def _written_copy(df: DataFrame, scratch: list[str] | None) -> DataFrame:
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "intermediate")
+    if scratch is not None:
+        scratch.append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
