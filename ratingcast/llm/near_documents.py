@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ratingcast.llm import textarrays as ta
 from ratingcast.llm.components import component_ids
 from ratingcast.llm.joins import broadcast_if_small
-from ratingcast.sources.storage import materialize
+from ratingcast.sources.storage import materialize, scratch_tables
 from ratingcast.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -312,26 +312,8 @@ def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(merged.select("id", F.coalesce("lower", "component_id").alias("component_id")))
 
 
-def near_duplicates(
-    documents: DataFrame, least: float = SIMILARITY, sketches: int = SKETCHES
-) -> DataFrame:
-    """Classes of near-duplicate documents.
-
-    ``documents`` has unique ids in doc_id, and text. Returns one row for each: doc_id,
-    component_id (lowest doc_id of its class) and kept (whether it is that one). Words are
-    separated by ASCII white space; the case of A-Z doesn't count. Null, empty and blank
-    texts and rows without an id are classes of their own; rows that share an id are one
-    document; other columns are ignored.
-    """
-    sketched = materialize(
-        documents.select("doc_id", "text").mapInArrow(
-            _sketch_batches(sketches), "doc_id long, words_key string, sketches array<long>, outline array<long>"
-        )
-    )
-    usable = sketched.where("doc_id is not null and words_key is not null")
-    texts = usable.groupBy("words_key").agg(
-        F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"), F.first("outline").alias("outline")
-    )
+def _linked_classes(documents: DataFrame, texts: DataFrame, least: float, sketches: int) -> DataFrame:
+    """(id, component_id) of each of the different texts that shares a sketch with another."""
     found = texts.select("id", F.posexplode("sketches").alias("number", "value"))
     shared = found.groupBy("number", "value").agg(F.count("*").alias("n")).where("n > 1")
     found = materialize(found.join(shared, ["number", "value"]))
@@ -380,6 +362,31 @@ def near_duplicates(
         more = materialize(_links(screen(pairs), words, least))
         if not more.isEmpty():
             classes = _merge_classes(classes, more)
+    return classes
+
+
+def near_duplicates(
+    documents: DataFrame, least: float = SIMILARITY, sketches: int = SKETCHES
+) -> DataFrame:
+    """Classes of near-duplicate documents.
+
+    ``documents`` has unique ids in doc_id, and text. Returns one row for each: doc_id,
+    component_id (lowest doc_id of its class) and kept (whether it is that one). Words are
+    separated by ASCII white space; the case of A-Z doesn't count. Null, empty and blank
+    texts and rows without an id are classes of their own; rows that share an id are one
+    document; other columns are ignored.
+    """
+    sketched = materialize(
+        documents.select("doc_id", "text").mapInArrow(
+            _sketch_batches(sketches), "doc_id long, words_key string, sketches array<long>, outline array<long>"
+        )
+    )
+    usable = sketched.where("doc_id is not null and words_key is not null")
+    texts = usable.groupBy("words_key").agg(
+        F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"), F.first("outline").alias("outline")
+    )
+    with scratch_tables(documents.sparkSession) as keep:
+        classes = keep(_linked_classes(documents, texts, least, sketches))
     texts = texts.select("words_key", "id").join(classes, "id", "left")
     texts = texts.select("words_key", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
