@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratingcast.llm import decontamination, language, mixing, near_documents, secret_scan
 from ratingcast.llm.joins import broadcast_if_small
-from ratingcast.sources.storage import fresh_work_dir, materialize
+from ratingcast.sources.storage import fresh_work_dir, materialize, remove, scratch_tables
 from ratingcast.sources.tables import read_table
 
 #: Texts with a smaller share of known n-grams are in no language that the corpus knows.
@@ -70,9 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the stored documents, each result written before the next begins."""
-    folder, docs = fresh_work_dir(spark, "corpus_pipeline"), read_table(spark, sf_dir, "documents")
+    """All stages over the stored documents, each result written before the next begins. Only
+    the last result stays."""
+    folder, docs, before = fresh_work_dir(spark, "corpus_pipeline"), read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(os.path.join(folder, name))
-        docs = spark.read.parquet(os.path.join(folder, name))
+        written = os.path.join(folder, name)
+        with scratch_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(written)
+        if before:
+            remove(spark, before)
+        docs, before = spark.read.parquet(written), written
     return docs
