@@ -224,7 +224,7 @@ def needed_co_ratings(
     columns = [*PAIR, "movie_id", "user_rating", "neighbor_rating"]
     if hot is None:
         return _ordinary_co_ratings(train, pair_keys, request_users).select(*columns)
-    hot_movies = F.broadcast(hot.select("movie_id"))
+    hot_movies = hot.select("movie_id")
     ordinary = train.join(hot_movies, "movie_id", "left_anti")
     popular = train.join(hot_movies, "movie_id", "left_semi")
     return (

@@ -19,17 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingcast.sources.storage import materialize
+
 # Keys with more rows than this on the large side are split. A session can override it
 # with the Spark conf key below, e.g. to size tasks for a cluster.
 DEFAULT_HOT_ROWS = 2000
 HOT_ROWS_CONF = "spark.ratingcast.hotKeyRows"
 
-# At most this many keys are salted. The hot-key table is broadcast, so its size must
-# have a fixed bound (100,000 rows of a key and a salt count, about 2 MB); keys beyond
-# the top ones still join correctly, just unsalted.
-MAX_HOT_KEYS = 100_000
-
-
 def hot_rows_setting(spark: SparkSession, hot_rows: int | None = None) -> int:
     if hot_rows is not None:
         return int(hot_rows)
@@ -46,27 +42,18 @@ def hot_keys(
 ) -> DataFrame | None:
     """Keys of ``df`` with more than ``hot_rows`` rows and their salt counts.
 
-    The per-key counts are a partial aggregation; only the at most ``MAX_HOT_KEYS``
-    largest keys reach the driver, so the returned local table has a fixed size bound
-    and is safe to broadcast. Returns None when no key is hot, so callers can keep a
-    plain join. ``counts`` may pass precomputed ``key_counts`` of ``df``.
+    The per-key counts are a partial aggregation and the result is a stored table, however
+    many keys are hot: joins with it are broadcast if its size on disk allows, and shuffled
+    otherwise. Returns None when no key is hot, so callers can keep a plain join. ``counts``
+    may pass precomputed ``key_counts`` of ``df``.
     """
     if counts is None:
         counts = key_counts(df, key)
     # More salts than reduce partitions add copies without adding parallelism.
     max_salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(max_salts))
-    rows = (
-        counts.where(F.col("_n") > hot_rows)
-        .orderBy(F.col("_n").desc(), F.col(key))
-        .limit(MAX_HOT_KEYS)
-        .select(key, salts.cast("int").alias("_salts"))
-        .collect()
-    )
-    if not rows:
-        return None
-    key_type = df.schema[key].dataType.simpleString()
-    return df.sparkSession.createDataFrame(rows, f"{key} {key_type}, _salts int")
+    salts = F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
+    hot = materialize(counts.where(F.col("_n") > hot_rows).select(key, salts.alias("_salts")))
+    return None if hot.isEmpty() else hot
 
 
 def salted_join(
@@ -88,7 +75,6 @@ def salted_join(
         raise ValueError(f"salted_join does not support how={how!r}")
     if hot is None:
         return big.join(small, key, how)
-    hot = F.broadcast(hot)
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     big_s = (
         big.join(hot, key, "left")

@@ -152,7 +152,7 @@ def als_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _saved_tables(spark: SparkSession, data_dir: str):
+def saved_model_tables(spark: SparkSession, data_dir: str):
     return (
         read_table(spark, data_dir, "saved_models"),
         read_table(spark, data_dir, "user_factors"),
@@ -162,12 +162,12 @@ def _saved_tables(spark: SparkSession, data_dir: str):
 
 def load_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of every saved model's metadata and vectors."""
-    return factors.validate_saved_models(*_saved_tables(spark, data_dir))
+    return factors.validate_saved_models(*saved_model_tables(spark, data_dir))
 
 
 def factor_dot_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw dot products of every saved model for the distinct requests."""
-    _, uf, mf = _saved_tables(spark, data_dir)
+    _, uf, mf = saved_model_tables(spark, data_dir)
     requests = read_table(spark, data_dir, "requests").select(*KEY)
     return factors.factor_dot_predictions(uf, mf, requests)
 
@@ -180,7 +180,7 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score all distinct requests with a loadable saved model (clamped), falling back
     to the user's training mean; the predictions are written as a table."""
-    model = factors.saved_model(*_saved_tables(spark, data_dir), model_id)
+    model = factors.saved_model(*saved_model_tables(spark, data_dir), model_id)
     current, requests = load_current_and_requests(spark, data_dir)
     train = training_ratings(current, requests)
     means = user_rating_stats(train).select("user_id", "rating_mean")
