@@ -120,18 +120,33 @@ def dense_index(ids: DataFrame, column: str, index_column: str) -> DataFrame:
     )
 
 
+@dataclass
+class IndexedRatings:
+    """Ratings with dense 32-bit ids, and the tables that lead back to the original ones."""
+
+    ratings: DataFrame  # _u int, _i int, rating double
+    users: DataFrame  # user_id, _u
+    movies: DataFrame  # movie_id, _i
+
+
+def index_ratings(train: DataFrame) -> IndexedRatings:
+    """Prepare (user_id, movie_id, rating) rows for one or more fits."""
+    ratings = train.select(*KEY, "rating")
+    users = dense_index(ratings, "user_id", "_u")
+    movies = dense_index(ratings, "movie_id", "_i")
+    indexed = ratings.join(users, "user_id").join(movies, "movie_id").select("_u", "_i", "rating")
+    return IndexedRatings(indexed, users, movies)
+
+
 def fit_als(
-    train: DataFrame,
+    train: DataFrame | IndexedRatings,
     rank: int = ALS_RANK,
     max_iter: int = ALS_MAX_ITER,
     reg: float = ALS_REG,
     seed: int = ALS_SEED,
 ) -> FactorModel:
     """Fit explicit-feedback ALS to (user_id, movie_id, rating) rows."""
-    ratings = train.select(*KEY, "rating")
-    users = dense_index(ratings, "user_id", "_u")
-    movies = dense_index(ratings, "movie_id", "_i")
-    indexed = ratings.join(users, "user_id").join(movies, "movie_id").select("_u", "_i", "rating")
+    indexed = train if isinstance(train, IndexedRatings) else index_ratings(train)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -144,11 +159,11 @@ def fit_als(
         nonnegative=False,
         coldStartStrategy="drop",
     )
-    model = als.fit(indexed)
+    model = als.fit(indexed.ratings)
     uf = model.userFactors.withColumnRenamed("id", "_u")
     mf = model.itemFactors.withColumnRenamed("id", "_i")
-    user_factors = uf.join(users, "_u").select("user_id", "features")
-    movie_factors = mf.join(movies, "_i").select("movie_id", "features")
+    user_factors = uf.join(indexed.users, "_u").select("user_id", "features")
+    movie_factors = mf.join(indexed.movies, "_i").select("movie_id", "features")
     # Written once: later joins must see exactly the fitted vectors.
     return FactorModel(rank, materialize(user_factors), materialize(movie_factors))
 
