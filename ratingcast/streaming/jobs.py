@@ -30,7 +30,8 @@ from ratingcast.operators.cleaning import KEY, current_ratings
 from ratingcast.operators.evaluation import bucket_aggregates, unpivot_report
 from ratingcast.operators.stats import user_rating_stats
 from ratingcast.sources.storage import source_token, work_dir
-from ratingcast.sources.tables import table_path
+from ratingcast.sources.tables import read_table, table_path
+from ratingcast.sources.versions import publish
 
 DEFAULT_SAVED_MODEL = "mf-2026-06-r2"
 
@@ -103,6 +104,20 @@ def score_request_stream(
     )
 
 
+def _append_scores(scored: DataFrame, root: str) -> DataFrame:
+    """Append everything that ``scored`` yields now to the table under ``root``; return the table."""
+    query = (
+        scored.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", os.path.join(root, "scores"))
+        .option("checkpointLocation", os.path.join(root, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return scored.sparkSession.read.schema(scored.schema).parquet(os.path.join(root, "scores"))
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -111,26 +126,42 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score requests as they arrive with a loadable saved model; append each
     distinct pair once to the output table."""
-    model = factors.saved_model(
-        spark.read.parquet(table_path(data_dir, "saved_models")),
-        spark.read.parquet(table_path(data_dir, "user_factors")),
-        spark.read.parquet(table_path(data_dir, "movie_factors")),
-        model_id,
-    )
+    model = saved_model_of(spark, data_dir, model_id)
     root = output or work_dir(
         spark, "stream_score_requests", model_id, source_token(data_dir)
     )
-    scored = score_request_stream(read_stream_table(spark, data_dir, "requests"), model)
-    query = (
-        scored.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", os.path.join(root, "scores"))
-        .option("checkpointLocation", os.path.join(root, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+    return _append_scores(score_request_stream(read_stream_table(spark, data_dir, "requests"), model), root)
+
+
+def saved_model_of(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_SAVED_MODEL) -> factors.FactorModel:
+    """A saved model from its static tables, checked to be loadable."""
+    tables = (read_table(spark, data_dir, name) for name in ("saved_models", "user_factors", "movie_factors"))
+    return factors.saved_model(*tables, model_id)
+
+
+def score_new_request_files(
+    spark: SparkSession,
+    folder: str,
+    model: factors.FactorModel,
+    root: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """One run of a job that scores the request files (Parquet) arriving under ``folder``.
+
+    The run handles all files that no earlier run has, then stops. Pairs scored before are
+    skipped, in whatever file they return. Progress, the pairs seen and the list of written
+    files lie under ``root``, so a run after a stop or a failure goes on from there: a batch
+    that was written but not recorded as done is not added again. Returns the whole table,
+    with the number of the run that scored each pair in ``run``.
+    """
+    run = publish(spark.range(1), os.path.join(root, "runs"))
+    files = (
+        spark.readStream.schema("user_id bigint, movie_id bigint")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
     )
-    _run(query)
-    return spark.read.parquet(os.path.join(root, "scores"))
+    return _append_scores(score_request_stream(files, model).withColumn("run", F.lit(run)), root)
 
 
 # -- ingesting rating files ---------------------------------------------------------------

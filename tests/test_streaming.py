@@ -120,3 +120,30 @@ def test_stream_report_equals_batch_report(spark, scratch):
         return sorted((r.run_id, r.bucket, r.n, None if r.rmse is None else round(r.rmse, 9)) for r in df.collect())
 
     assert rows(jobs.run_report_table(spark, root)) == rows(run_report(everything, truth))
+
+
+def test_request_files_are_scored_once_over_stops_and_repeated_batches(spark, scratch):
+    from ratingcast.operators.factors import FactorModel
+
+    vectors = lambda rows, name: spark.createDataFrame(rows, f"{name} long, features array<float>")
+    model = FactorModel(1, vectors([(1, [1.0]), (2, [2.0])], "user_id"), vectors([(1, [2.0]), (2, [9.0])], "movie_id"))
+    # Made-up arrivals: requests return within a file, in the next one and after the stop.
+    files = [[(1, 1), (1, 1)], [(1, 1), (2, 1)], [(2, 1), (2, 2), (3, 1)], [(1, 1), (3, 1)]]
+    expected = {(1, 1): (2.0, "model"), (2, 1): (4.0, "model"), (2, 2): (5.0, "model"), (3, 1): (None, "none")}
+    for stop in (0, 2, 4):
+        folder, root = (os.path.join(scratch, f"{name}-{stop}") for name in ("files", "job"))
+        os.makedirs(folder)
+        for part in (files[:stop], files[stop:]):
+            for rows in part:
+                frame = spark.createDataFrame(rows, "user_id long, movie_id long").coalesce(1)
+                frame.write.mode("append").parquet(folder)
+            commits = os.path.join(root, "checkpoint", "commits")
+            if os.path.isdir(commits):
+                # As after a failure between writing the last batch and recording it.
+                for name in (max(map(int, (n for n in os.listdir(commits) if n.isdigit())), default=None),):
+                    for file in () if name is None else (f"{name}", f".{name}.crc"):
+                        os.remove(os.path.join(commits, file))
+            got = jobs.score_new_request_files(spark, folder, model, root, files_per_batch=1).collect()
+        assert len(got) == 4 and {(r.user_id, r.movie_id): (r.prediction, r.source) for r in got} == expected
+        early = {pair for rows in files[:stop] for pair in rows}
+        assert {(r.user_id, r.movie_id) for r in got if r.run == 1} == early
