@@ -6,7 +6,7 @@ moves these probabilities through the null space of two constraints, so that the
 numbers of documents and of words stay exactly as they are while more and more of the
 probabilities become 0 or 1. Documents are dealt into groups of bounded size; each leaves a
 few undecided documents, which meet in the next, smaller round. The landing decides the last
-handful of a source by trying all choices for the one nearest to the target.
+handful of a source together, by a choice that comes near the target.
 """
 
 from __future__ import annotations
@@ -28,8 +28,11 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2.0
 #: Documents that one task decides together, and those it leaves to the next round.
-GROUP_ROWS = 2_000
+GROUP_ROWS = 500
 LANDING_ROWS = 12
+#: How far the words of a source may be from its target, as a share of it, to respect the
+#: probabilities of the last documents. Without such a choice the nearest one is taken.
+SLACK = 0.005
 _NEAR = 1e-9
 
 
@@ -52,8 +55,10 @@ def source_targets(
     most = F.col("source_size") * float(max_repeats)
     budget = F.sum("source_size").over(everything) * float(budget_share)
     left = budget - F.coalesce(F.sum(most).over(before), F.lit(0.0))
-    level = F.struct("fill", (left / F.sum("weight").over(onwards)).alias("words"))
-    # The first source below its limit sets the words for a weight of 1.
+    # The first source below its limit sets the words for a weight of 1; later ones would count
+    # sources of the same fill as stopped.
+    place = F.row_number().over(order).alias("place")
+    level = F.struct(place, (left / F.sum("weight").over(onwards)).alias("words"))
     shared = F.min(F.when(F.col("level.words") * F.col("weight") < most, F.col("level"))).over(everything)
     return (
         totals.withColumn("weight", weight)
@@ -64,60 +69,69 @@ def source_targets(
     )
 
 
-def fly(chance: np.ndarray, words: np.ndarray, luck: np.ndarray, leave: int) -> np.ndarray:
+def fly(chance: np.ndarray, words: np.ndarray, leave: int, draw: np.random.Generator) -> np.ndarray:
     """Decide probabilities until at most ``leave`` are neither 0 nor 1.
 
-    Each step takes three undecided documents and moves their probabilities along the one
-    line that changes neither their sum nor the expected words, until one is decided. Rows
-    come largest first, and the largest of the three picks the sense: towards 1 with its
-    probability, else towards 0. So the large documents are settled while many small ones
-    are left to make up for them.
+    Each step moves the first undecided document, and all others just as far as it takes to
+    keep the sum of the probabilities and the expected words, until one is decided. The sense
+    is drawn so that the longer way is taken more rarely; each document thus keeps its
+    probability on average. Rows come largest first, so that small documents are left to make
+    up for the large ones.
     """
     chance = chance.copy()
-    open_rows = [k for k in range(len(chance)) if _NEAR < chance[k] < 1 - _NEAR]
-    held, rest = open_rows[:3], iter(open_rows[3:])
-    left = len(open_rows)
-    while len(held) == 3 and left > leave:
-        a, b, c = held
-        step = (words[b] - words[c], words[c] - words[a], words[a] - words[b])
-        if not any(step):
-            step = (1.0, -1.0, 0.0)
-        up = min((1 - chance[k]) / s if s > 0 else -chance[k] / s for k, s in zip(held, step) if s)
-        down = min(chance[k] / s if s > 0 else (chance[k] - 1) / s for k, s in zip(held, step) if s)
-        towards = 1 if luck[a] < chance[a] else -1
-        move = up if towards * (step[0] or 1) > 0 else -down
-        still = []
-        for k, s in zip(held, step):
-            chance[k] = min(1.0, max(0.0, chance[k] + move * s))
-            if _NEAR < chance[k] < 1 - _NEAR:
-                still.append(k)
-            else:
-                chance[k] = round(chance[k])
-                left -= 1
-        held = still + list(itertools.islice(rest, 3 - len(still)))
-    return chance
-
-
-def land(chance: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Decide the last few probabilities: of all choices, the one whose words come nearest
-    to the expected ones, then whose documents do."""
+    held = np.ones((2, len(words)))
+    held[1] = words / max(words.max(initial=0), 1)
+    is_open = lambda rows: rows[(chance[rows] > _NEAR) & (chance[rows] < 1 - _NEAR)]
+    rows = is_open(np.arange(len(chance)))
+    while len(rows) > max(leave, 2):
+        x, a = chance[rows], held[:, rows]
+        # Documents that are almost decided give way less.
+        gives = a * (x * (1 - x))
+        (n, w), (_, ww) = gives @ a.T
+        spread = n * ww - w * w
+        if spread > 1e-12 * n * ww:
+            share = np.array([ww - w * a[1, 0], n * a[1, 0] - w]) / spread
+        else:
+            share = np.array([1 / n, 0.0])  # all of one size
+        step = -share @ gives
+        step[0] += 1
+        moved = np.flatnonzero(np.abs(step) > 1e-9)
+        if not len(moved):
+            # Nothing can make up for this document.
+            chance[rows[0]] = float(draw.random() < x[0])
+        else:
+            to_one, to_zero = (1 - x[moved]) / np.abs(step[moved]), x[moved] / np.abs(step[moved])
+            rises = step[moved] > 0
+            up, down = np.where(rises, to_one, to_zero).min(), np.where(rises, to_zero, to_one).min()
+            chance[rows] = np.clip(x + (up if draw.random() * (up + down) < down else -down) * step, 0, 1)
+        rows = is_open(rows)
+    decided = (chance <= _NEAR) | (chance >= 1 - _NEAR)
+    return np.where(decided, np.round(chance), chance)
+
+
+def land(chance: np.ndarray, words: np.ndarray, slack: float, draw: np.random.Generator) -> np.ndarray:
+    """Decide the last few probabilities together. Of all choices whose words come within
+    ``slack`` of the expected ones (the nearest, if none does) one is drawn, as likely as the
+    probabilities make it."""
     chance = chance.copy()
     last = np.flatnonzero((chance > _NEAR) & (chance < 1 - _NEAR))
     if len(last):
-        choices = np.array(list(itertools.product((0, 1), repeat=len(last))))
-        off = np.abs(choices @ words[last] - chance[last] @ words[last])
-        count_off = np.abs(choices.sum(1) - chance[last].sum())
-        chance[last] = choices[np.lexsort((count_off, np.round(off, 3)))[0]]
+        choices, x = np.array(list(itertools.product((0, 1), repeat=len(last)))), chance[last]
+        off = np.abs(choices @ words[last] - x @ words[last])
+        likely = np.where(choices, x, 1 - x).prod(1) * (off <= max(slack, off.min() + 1e-6))
+        chance[last] = choices[draw.choice(len(choices), p=likely / likely.sum())]
     return chance
 
 
 def _decide(leave: int, finish: bool):
     def decide(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("size", "descending"), ("luck", "ascending"), ("row", "ascending")])
-        chance, words, luck = (np.array(rows[c], float) for c in ("chance", "size", "luck"))
-        chance = fly(chance, words, luck, leave)
+        chance, words = (np.array(rows[c], float) for c in ("chance", "size"))
+        # The rows of the group alone decide what is drawn, so reruns agree.
+        draw = np.random.default_rng(int(np.array(rows["row"]).view(np.uint64).sum()))
+        chance = fly(chance, words, leave, draw)
         if finish:
-            chance = land(chance, words)
+            chance = land(chance, words, SLACK * rows["target"][0].as_py(), draw)
         return rows.set_column(rows.column_names.index("chance"), "chance", pa.array(chance))
 
     return decide

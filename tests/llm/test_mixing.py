@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingcast.llm.mixing import mix_sources
+from ratingcast.llm.mixing import fly, land, mix_sources
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -50,3 +51,23 @@ def test_targets_and_balance(spark, group_rows):
 
 def test_no_rows(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [{"a": 300, "b": 100}, {"a": 300, "b": 100, "c": 50, "d": 300}, {"a": 9, "b": 3, "c": 6}])
+def test_targets_of_sources_that_tie(spark, sizes):
+    rows = [(i, "w " * n, s, "x") for i, (s, n) in enumerate(sizes.items())]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(expected_targets(sizes))
+
+
+def test_documents_keep_their_chance():
+    for words in (np.full(60, 10.0), np.sort(np.random.default_rng(1).integers(5, 50, 60))[::-1].astype(float)):
+        chance = np.random.default_rng(2).uniform(0.1, 0.9, 60)
+        taken = np.zeros(60)
+        for seed in range(600):
+            draw = np.random.default_rng(seed)
+            one = land(fly(chance, words, 12, draw), words, 10, draw)
+            assert set(one) <= {0.0, 1.0} and abs(one @ words - chance @ words) <= 10
+            taken += one
+        off = np.abs(taken / 600 - chance)
+        assert off.mean() < 0.04 and off.max() < 0.2
