@@ -74,14 +74,20 @@ def _request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_lines").select(*ingest.LINE_COLUMNS)
 
 
-def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ratings from the uploaded rating lines, last line per pair winning."""
-    return ingest.ingest_rating_files(_rating_lines(spark, data_dir))
-
-
-def ingest_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct typed requests from the uploaded request lines."""
-    return ingest.ingest_request_files(_request_lines(spark, data_dir))
+def ingest_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes typed ratings from the uploaded lines, the last line per pair winning, to
+    ``ratings`` under ``output`` and rejected lines to ``quarantine``. Returns the ratings."""
+    output, lines = output or job_dir(spark, "ingested_ratings", data_dir), _rating_lines(spark, data_dir)
+    write_table(ingest.rejected_rating_lines(lines), os.path.join(output, "quarantine"))
+    return write_table(ingest.ingest_rating_files(lines), os.path.join(output, "ratings"))
+
+
+def ingest_request_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the distinct typed requests of the uploaded lines to ``requests`` under ``output``
+    and rejected lines to ``quarantine``. Returns the requests."""
+    output, lines = output or job_dir(spark, "ingested_requests", data_dir), _request_lines(spark, data_dir)
+    write_table(ingest.rejected_request_lines(lines), os.path.join(output, "quarantine"))
+    return write_table(ingest.ingest_request_files(lines), os.path.join(output, "requests"))
 
 
 def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

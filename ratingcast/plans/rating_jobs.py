@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingcast.operators import cleaning, holdout, stats
+from ratingcast.sources.sinks import write_table
+from ratingcast.sources.storage import job_dir
 from ratingcast.sources.tables import read_table
 
 
@@ -22,9 +26,13 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One latest valid rating per (user, movie)."""
-    return cleaning.current_ratings(_ratings(spark, data_dir))
+def current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes one latest valid rating per (user, movie) to ``ratings`` under ``output`` and the
+    unusable rows to ``quarantine``; a rerun replaces both. Returns the ratings."""
+    output = output or job_dir(spark, "current_ratings", data_dir)
+    feed = _ratings(spark, data_dir)
+    write_table(cleaning.invalid_ratings(feed), os.path.join(output, "quarantine"))
+    return write_table(cleaning.current_ratings(feed), os.path.join(output, "ratings"))
 
 
 def invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

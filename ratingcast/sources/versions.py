@@ -26,10 +26,11 @@ def _folders(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
         return []
     names = [entry.getPath().getName() for entry in store.listStatus(path(root))]
     numbers = sorted(int(name.split("=")[1]) for name in names if name.startswith("version="))
-    return [(n, store.exists(path(os.path.join(_folder(root, n), _DONE)))) for n in numbers]
+    return [(n, store.exists(path(os.path.join(version_folder(root, n), _DONE)))) for n in numbers]
 
 
-def _folder(root: str, version: int) -> str:
+def version_folder(root: str, version: int) -> str:
+    """Where the given version of the table lies."""
     return os.path.join(root, f"version={version}")
 
 
@@ -38,7 +39,7 @@ def publish(df: DataFrame, root: str) -> int:
     earlier versions. One job at a time may publish to a table."""
     taken = _folders(df.sparkSession, root)
     version = taken[-1][0] + 1 if taken else 1
-    df.write.parquet(_folder(root, version))
+    df.write.parquet(version_folder(root, version))
     return version
 
 
@@ -46,4 +47,4 @@ def read_published(spark: SparkSession, root: str, version: int | None = None) -
     """The newest complete version, or the given one; None if there is none."""
     complete = versions(spark, root)
     version = version or (complete[-1] if complete else None)
-    return spark.read.parquet(_folder(root, version)) if version in complete else None
+    return spark.read.parquet(version_folder(root, version)) if version in complete else None

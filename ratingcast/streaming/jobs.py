@@ -11,9 +11,8 @@ the shared folder, and writes idempotently:
 
 The jobs run with ``trigger(availableNow=True)``: they process everything present and
 stop, which makes a scheduled run, a restart after a stop and a continuous run give the
-same final tables. Tables that change by key (latest rating per pair, stats per user,
-report per run) are kept as logs of per-batch updates and read back by keeping the
-newest entry per key.
+same final tables. Tables that change by key (latest rating per pair, stats per user) are
+``sources.upserts.UpsertTable``s; the few rows per run of the report are a log of updates.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from ratingcast.operators.evaluation import bucket_aggregates, unpivot_report
 from ratingcast.operators.stats import user_rating_stats
 from ratingcast.sources.storage import source_token, work_dir
 from ratingcast.sources.tables import read_table, table_path
+from ratingcast.sources.upserts import UpsertTable
 from ratingcast.sources.versions import publish
 
 DEFAULT_SAVED_MODEL = "mf-2026-06-r2"
@@ -167,10 +167,20 @@ def score_new_request_files(
 # -- ingesting rating files ---------------------------------------------------------------
 
 _HEADER_SCHEMA = "file_name string, header string"
-_VALID_SCHEMA = "user_id bigint, movie_id bigint, rating double, file_name string, line_no bigint"
 _REJECT_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 
 
+def _uploaded_ratings(root: str) -> UpsertTable:
+    """The last valid line of each pair."""
+    return UpsertTable(
+        os.path.join(root, "ratings"),
+        "user_id bigint, movie_id bigint, rating double, file_name string, line_no bigint",
+        keys=("user_id", "movie_id"),
+        newest=("file_name", "line_no"),
+        bucket_by="user_id",
+    )
+
+
 def _ingest_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -182,9 +192,7 @@ def _ingest_batch(root: str):
         headers = _read_log(spark, os.path.join(root, "headers"), _HEADER_SCHEMA)
         parsed = ingest.parse_rating_lines(lines, headers.select("file_name", "header"))
         valid = parsed.where(~F.col("is_header") & F.col("reason").isNull())
-        valid.select("user_id", "movie_id", "rating", "file_name", "line_no").write.mode(
-            "overwrite"
-        ).parquet(_batch_dir(os.path.join(root, "valid_lines"), batch_id))
+        _uploaded_ratings(root).upsert(valid.select("user_id", "movie_id", "rating", "file_name", "line_no"), batch_id)
         parsed.where(F.col("reason").isNotNull()).select(
             *ingest.LINE_COLUMNS, "reason"
         ).write.mode("overwrite").parquet(_batch_dir(os.path.join(root, "quarantine"), batch_id))
@@ -194,8 +202,7 @@ def _ingest_batch(root: str):
 
 def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The upserted ratings table: the last valid line per pair over all batches."""
-    valid = _read_log(spark, os.path.join(root, "valid_lines"), _VALID_SCHEMA)
-    return ingest.latest_line_per_pair(valid)
+    return _uploaded_ratings(root).read(spark)
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -225,68 +232,51 @@ def stream_ingest_rating_files(
 
 # -- per-user statistics of the feed ------------------------------------------------------
 
-_CURRENT_SCHEMA = (
-    "user_id bigint, movie_id bigint, kept struct<rated_at: timestamp, "
-    "received_at: timestamp, rating: double>"
-)
-_STATS_SCHEMA = (
-    "user_id bigint, rating_count bigint, rating_sum double, rating_mean double, "
-    "batch_id bigint"
-)
+def _feed_ratings(root: str) -> UpsertTable:
+    """The current rating of each pair."""
+    return UpsertTable(
+        os.path.join(root, "current"),
+        "user_id bigint, movie_id bigint, rating double, rated_at timestamp, received_at timestamp",
+        keys=("user_id", "movie_id"),
+        newest=("rated_at", "received_at", "rating"),
+        bucket_by="user_id",
+    )
+
+
+def _user_stats(root: str) -> UpsertTable:
+    return UpsertTable(
+        os.path.join(root, "stats"),
+        "user_id bigint, rating_count bigint, rating_sum double, rating_mean double, batch_id bigint",
+        keys=("user_id",),
+        newest=("batch_id",),
+        bucket_by="user_id",
+    )
 
 
 def _stats_batch(root: str):
-    def write(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        updated.select("user_id", "movie_id", "kept").write.mode("overwrite").parquet(
-            _batch_dir(os.path.join(root, "current"), batch_id)
-        )
-        # Recompute the touched users from the current-rating log (not by increments),
-        # so a replayed batch cannot count anything twice.
-        touched = updated.select("user_id").distinct()
-        log = _read_log(spark, os.path.join(root, "current"), _CURRENT_SCHEMA)
-        current = (
-            log.join(touched, "user_id", "left_semi")
-            .groupBy(*KEY)
-            .agg(F.max("kept").alias("kept"))
-            .select(*KEY, F.col("kept.rating").alias("rating"))
-        )
-        user_rating_stats(current).select(
-            "user_id",
-            "rating_count",
-            "rating_sum",
-            "rating_mean",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        ).write.mode("overwrite").parquet(_batch_dir(os.path.join(root, "stats"), batch_id))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        columns = [*KEY, "rating", "rated_at", "received_at"]
+        changed = _feed_ratings(root).upsert(batch.select(*columns), batch_id)
+        # Computed anew from the stored ratings (not by increments), so a repeated batch
+        # cannot count anything twice.
+        current = _feed_ratings(root).read(batch.sparkSession, among=changed)
+        stats = user_rating_stats(current).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _user_stats(root).upsert(stats, batch_id)
 
     return write
 
 
 def user_stats_table(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the statistics written by the newest batch that touched the user."""
-    stats = _read_log(spark, os.path.join(root, "stats"), _STATS_SCHEMA)
-    newest = F.max_by(
-        F.struct("rating_count", "rating_sum", "rating_mean"), F.col("batch_id")
-    )
-    return stats.groupBy("user_id").agg(newest.alias("s")).select(
-        "user_id",
-        F.col("s.rating_count").alias("rating_count"),
-        F.col("s.rating_sum").alias("rating_sum"),
-        F.col("s.rating_mean").alias("rating_mean"),
-    )
+    return _user_stats(root).read(spark).drop("batch_id")
 
 
 def run_user_stats_stream(spark: SparkSession, ratings: DataFrame, root: str) -> None:
-    """Keep the latest valid rating per pair in the streaming state store and refresh
-    the statistics of every user whose current ratings changed."""
-    latest = (
-        ratings.where(is_valid_rating("rating"))
-        .groupBy(*KEY)
-        .agg(F.max(F.struct("rated_at", "received_at", "rating")).alias("kept"))
-    )
+    """Keep the latest valid rating per pair in a stored table and refresh the statistics of
+    every user in the batch."""
     query = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_stats_batch(root))
+        ratings.where(is_valid_rating("rating"))
+        .writeStream.foreachBatch(_stats_batch(root))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
