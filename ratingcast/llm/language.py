@@ -8,7 +8,6 @@ filter would claim of unknown n-grams; the highest share decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ LEAST_COUNT = 3
 WORD_BITS = 63
 #: Fewer n-grams say little: a name or a rare word may hold them all.
 LEAST_NGRAMS = 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -121,7 +119,7 @@ def classify(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], np.n
     chance = filters.false_positives[:, None]
     share = known / np.maximum(np.diff(bounds), 1)
     share = np.clip((share - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
-    written = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool) & (len(known) > 0)
+    written = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool) & (len(known) > 0)
     best = share.argmax(0) if len(known) else np.zeros(len(texts), int)
     names = [filters.languages[k] if ok else UNKNOWN for k, ok in zip(best, written)]
     return names, np.where(written, share.max(0, initial=0), 0.0)

@@ -20,7 +20,7 @@ def test_odd_rows(spark):
     learned = [(i, t * 3, k, "") for i, (t, k) in enumerate([("the cat and the dog ", "en"), ("der hund und die katze ", "de")] * 5)]
     filters = learn_languages(spark.createDataFrame(learned + [(90, None, "xx", ""), (91, "x", None, "")], schema))
     assert set(filters.languages) == {"en", "de"}
-    rows = [(1, None), (2, ""), (3, "12 34 !!"), (4, "der hund"), (4, "der hund"), (None, "the dog and"), (5, "a")]
+    rows = [(1, None), (2, ""), (3, "12 ½ ² 34 !!"), (4, "der hund"), (4, "der hund"), (None, "the dog and"), (5, "a")]
     documents = spark.createDataFrame([(*r, None, "") for r in rows], schema)
     got = [(r.doc_id, r.lang_pred) for r in identify_languages(documents, filters).collect()]
     assert sorted(got[:5]) == [(1, "und"), (2, "und"), (3, "und"), (4, "de"), (4, "de")]
