@@ -23,7 +23,10 @@ _CHARS = "A-Za-z0-9+/_-"
 _RUN = (
     f"(?<![{_CHARS}])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[{_CHARS}]{{16,}}={{0,2}}"
 )
-SECRET_WORDS = r"(?i:secret|token|passw|passphrase|pwd|api.?key|credential|auth|private.?key|access.?key)"
+#: But for secretaries, authors and tokenizers.
+SECRET_WORDS = (
+    r"(?i:secret(?!ar)|token(?!iz)|passw|passphrase|pwd|api.?key|credential|auth(?!ors?\b)|private.?key|access.?key)"
+)
 _SCHEME = "(?i:bearer|basic) "
 # Most positions fail at the first, short look behind.
 _AFTER_SECRET_WORD = (
@@ -124,7 +127,7 @@ def train(labelled: DataFrame, most_findings: int = LABELLED_FINDINGS) -> Pipeli
     findings = materialize(findings.select("is_secret", *FEATURES))
     if findings.isEmpty():
         return None
-    forest = RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=1)
+    forest = RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=8, seed=1)
     steps = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]
     return Pipeline(stages=steps).fit(findings.withColumn("label", F.col("is_secret").cast("double")))
 
@@ -148,13 +151,16 @@ def template_findings(documents: DataFrame, most: int = LABELLED_FINDINGS) -> Da
     letters = F.translate(base64, "0123456789+/", "ghijkmnpqrst")
     word = lambda n: F.get("words", F.lit(n))
     of_length = lambda text, low, high: F.left(text, (F.pmod(F.xxhash64(F.lit("length"), "text"), F.lit(high - low + 1)) + low).cast("int"))
+    # Reads like a word, but is in no dictionary.
+    other_word = F.concat(F.left(word(0), F.lit(4)), F.right(word(1), F.lit(4)))
     forms = (
         (True, 'token = "', F.left(digest, F.lit(40)), '"'),
         (True, "api_key: ", F.left(base64, F.lit(32)), ""),
         (True, "password='", of_length(base64, 8, 20), "'"),
         (True, "passwd: ", of_length(base64, 8, 15), ""),
         (True, "client_secret=", of_length(letters, 8, 32), ""),
-        (True, 'db_password = "', of_length(letters, 8, 20), '"'),
+        (True, "db_password=", F.lower(of_length(letters, 8, 20)), ""),
+        (True, 'password = "', of_length(letters, 8, 20), '"'),
         (True, 'passphrase: "', F.array_join("words", " "), '"'),
         (True, "AWS_SECRET_ACCESS_KEY=", F.left(base64, F.lit(40)), ""),
         (True, "Authorization: Bearer ", base64, ""),
@@ -163,11 +169,13 @@ def template_findings(documents: DataFrame, most: int = LABELLED_FINDINGS) -> Da
         (False, "https://example.com/", F.concat(word(0), F.lit("/"), word(1), F.lit("-2024/"), F.left(digest, F.lit(8))), ".html"),
         (False, "", F.concat(word(0), F.lit("_"), word(1), F.lit("_report_2023")), ""),
         (False, "md5 checksum ", F.left(digest, F.lit(32)), " "),
-        (False, "password: ", F.concat(word(0), F.lit("ed")), " before use"),
+        (False, "password: ", other_word, " before use"),
+        (False, "Password: ", F.concat(word(0), F.lit("ed")), " for all"),
         (False, "auth_token: ", F.concat(word(0), word(1)), ""),
         (False, "password = ", F.concat(word(0), F.lit("."), word(1), F.lit("["), word(2), F.lit("]")), ""),
         (False, 'secret: "', F.concat(F.lit("<"), word(0), F.lit("-"), word(1), F.lit(">")), '"'),
         (False, "API_KEY=", F.concat(F.lit("${"), F.upper(word(0)), F.lit("_KEY}")), ""),
+        (False, "password=", F.concat(F.lit("${"), F.upper(of_length(letters, 4, 16)), F.lit("}")), ""),
     )
     made = [
         F.struct(F.concat(F.lit(before), value, F.lit(after)).alias("finding"), F.lit(secret).alias("is_secret"))
