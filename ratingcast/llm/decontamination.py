@@ -4,7 +4,8 @@ Of every 13 neighbouring words, the five-word gram with the lowest hash is a fin
 Equal passages have equal fingerprints, so each benchmark window inside a document shares
 one with it. A join on fingerprints names the items that a document may hold; their windows
 are then searched in the document's words, which extends the hits to whole passages and
-drops chance ones.
+drops chance ones. Items of fewer than 13 words are looked up whole: a bit table of bounded
+size holds their hashes, and only runs of words that it knows become fingerprints too.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ WINDOW_WORDS = 13
 GRAM_WORDS = 5
 #: A document counts as contaminated from one benchmark word in so many.
 WORDS_PER_HIT = 20
+#: Bits that say which hashes short items have; 2**22 bits are half a megabyte. More short
+#: items let more runs of words pass, which the join on fingerprints then drops.
+TABLE_BITS = 22
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -36,7 +40,28 @@ def _words(texts: pa.Array) -> tuple[ta.Spans, np.ndarray]:
     return ta.Spans(ta.word_values(data, starts, ends)), bounds
 
 
-def _fingerprints(window: int):
+def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in ta.pieces(batches):
+        spans, bounds = _words(batch["text"])
+        prints = spans(bounds[:-1], bounds[1:]).view(np.int64)
+        yield pa.RecordBatch.from_pydict({"row": batch["row"], "print": prints})
+
+
+def _known_hashes(short_prints: DataFrame) -> np.ndarray:
+    """The bit table of the hashes; at most 2**16 numbers reach the driver."""
+    bit = F.shiftrightunsigned("print", 64 - TABLE_BITS)
+    numbers = short_prints.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")
+    )
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    for at, bits in numbers.collect():
+        table[at] = bits
+    return table.view(np.uint64)
+
+
+def _fingerprints(window: int, short_lengths: list[int], known: np.ndarray | None):
+    """Fingerprints of each text, once each: sampled grams, and runs of ``short_lengths``
+    words whose hashes may be ``known``."""
     gram = min(GRAM_WORDS, window)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +70,21 @@ def _fingerprints(window: int):
             grams = spans.grams(gram)
             values = ta.order_values(grams)
             at = ta.sampled(values, ta.window_minima(values, bounds, window, gram), window - gram + 1)
-            cuts = np.searchsorted(at, bounds)
-            prints = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(grams[at].view(np.int64)))
+            places, prints = [at], [grams[at]]
+            for length in short_lengths:
+                runs = spans.grams(length)
+                bit = runs >> np.uint64(64 - TABLE_BITS)
+                is_known = (known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1)
+                at = np.flatnonzero(is_known.astype(bool) & ta.window_starts(bounds, length))
+                places.append(at)
+                prints.append(runs[at])
+            prints, owner = np.concatenate(prints), np.searchsorted(bounds, np.concatenate(places), side="right") - 1
+            order = np.lexsort((prints, owner))
+            prints, owner = prints[order], owner[order]
+            is_new = np.ones(len(prints), bool)
+            is_new[1:] = (prints[1:] != prints[:-1]) | (owner[1:] != owner[:-1])
+            cuts = np.searchsorted(owner[is_new], np.arange(len(bounds)))
+            prints = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(prints[is_new].view(np.int64)))
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "prints": prints})
 
     return scan
@@ -120,12 +158,15 @@ def find_benchmark_passages(
         F.col("item_id").cast("string").alias("item_id"), "text", item_words.alias("words")
     ).where("words > 0").distinct().withColumn("item", F.xxhash64("item_id", "text"))
     items = materialize(items)
-    # Shorter items need denser fingerprints, down to every word.
-    shortest = min(window, items.agg(F.min("words")).first()[0] or window)
-    scan, schema = _fingerprints(shortest), "row long, prints array<long>"
-    print_of = F.explode("prints").alias("print")
-    wanted = items.select(F.col("item").alias("row"), "text").mapInArrow(scan, schema)
-    wanted = materialize(wanted.select(F.col("row").alias("item"), print_of).distinct())
+    schema, print_of = "row long, prints array<long>", F.explode("prints").alias("print")
+    by_row = items.select(F.col("item").alias("row"), "text", "words")
+    short = materialize(by_row.where(F.col("words") < window).select("row", "text").mapInArrow(_whole_items, "row long, print long"))
+    # At most one length for each number of words below the window.
+    short_lengths = sorted(r[0] for r in items.where(F.col("words") < window).select("words").distinct().collect())
+    known = _known_hashes(short) if short_lengths else None
+    wanted = by_row.where(F.col("words") >= window).select("row", "text").mapInArrow(_fingerprints(window, [], None), schema)
+    wanted = materialize(wanted.select("row", print_of).union(short).select(F.col("row").alias("item"), "print").distinct())
+    scan = _fingerprints(window, short_lengths, known)
     prints = documents.select("row", "text").mapInArrow(scan, schema).select("row", print_of)
     met = prints.join(broadcast_if_small(wanted), "print").select("row", "item").distinct()
     texts = items.select("item", F.struct("item_id", "text").alias("found"))

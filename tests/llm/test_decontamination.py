@@ -56,3 +56,13 @@ def test_empty_tables(spark):
     assert [r.n_hit for r in find_benchmark_passages(documents, nothing).collect()] == [0]
     items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
     assert find_benchmark_passages(documents.limit(0), items).count() == 0
+
+
+def test_common_short_items(spark):
+    documents = [(i, "the cat saw the dog " * (i + 1)) for i in range(5)] + [(9, "nothing here")]
+    items = [("a", "The"), ("b", "cat saw"), ("c", "saw cat"), ("d", "the")]
+    got = find_benchmark_passages(
+        spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")
+    )
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in got.collect()}
+    assert found == {i: (4 * (i + 1), ["a", "b", "d"]) for i in range(5)} | {9: (0, [])}
