@@ -2,9 +2,10 @@
 
 Each kind has a pattern and a validator: address parts for IP addresses, the Luhn sum for
 payment cards, the digit count for phone numbers, the mod-97 sum for bank accounts. These
-always count. Loosely written numbers (nine digits in groups, card numbers with a wrong
-check digit) start with a low score, and words nearby raise it ("ssn", "card") or lower it
-("order", "version"); they count from ``MIN_SCORE``.
+always count. Loosely written numbers (identity numbers, phone numbers without a country
+code, account numbers, dates of birth) start with a low score, and words nearby raise it
+("ssn", "call", "account", "born") or lower it ("order", "version"); they count from
+``MIN_SCORE``, unless they are part of a span that always counts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ratingcast.sources.tables import read_table
 
 #: Kinds whose spans count on their own, in the order of spans that begin together.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "id_number")
+KINDS = (*BASE_KINDS, "iban", "id_number", "local_phone", "account", "birth_date")
 MIN_SCORE = 0.7
 CONTEXT_CHARS = 40
 
@@ -31,8 +32,25 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}(?![0-9-])")
-_RAISES = re.compile(r"\b(?:ssn|social security|tax id|identity|passport|insurance)\b", re.I)
+#: For each loosely written kind its pattern and the words that raise its score.
+_LOOSE = {
+    "id_number": (
+        re.compile(r"(?<![0-9-])[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}(?![0-9-])"),
+        re.compile(r"\b(?:ssn|social security|tax id|identity|passport|insurance)\b", re.I),
+    ),
+    "local_phone": (
+        re.compile(r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"),
+        re.compile(r"\b(?:phone|telephone|tel|call|mobile|cell|fax)\b", re.I),
+    ),
+    "account": (
+        re.compile(r"(?<![0-9.-])[0-9]{8,12}(?![0-9-]|\.[0-9])"),
+        re.compile(r"\b(?:account|acct|routing|iban)\b", re.I),
+    ),
+    "birth_date": (
+        re.compile(r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"),
+        re.compile(r"\b(?:born|birth|birthday|dob)\b", re.I),
+    ),
+}
 _LOWERS = re.compile(r"\b(?:order|invoice|version|part|article|serial)\b", re.I)
 
 
@@ -67,9 +85,9 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         found = text.find("@", max(found + 1, done))
 
 
-def _id_score(text: str, start: int, end: int) -> float:
+def _score(text: str, start: int, end: int, raises: re.Pattern) -> float:
     near = text[max(0, start - CONTEXT_CHARS) : end + CONTEXT_CHARS]
-    return 0.4 + 0.5 * bool(_RAISES.search(near)) - 0.3 * bool(_LOWERS.search(near))
+    return 0.4 + 0.5 * bool(raises.search(near)) - 0.3 * bool(_LOWERS.search(near))
 
 
 def find_spans(text: str) -> list[tuple[int, int, str]]:
@@ -91,9 +109,16 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     for match in _IBAN.finditer(text):
         if mod97(match[0]):
             spans.append((*match.span(), "iban"))
-    for match in _ID_NUMBER.finditer(text):
-        if _id_score(text, *match.span()) >= MIN_SCORE:
-            spans.append((*match.span(), "id_number"))
+    certain = bytearray(len(text)) if spans else b""
+    for start, end, _ in spans:
+        certain[start:end] = b"\1" * (end - start)
+    for kind, (pattern, raises) in _LOOSE.items():
+        # Without such a word no number of the kind reaches the score.
+        if raises.search(text):
+            for match in pattern.finditer(text):
+                start, end = match.span()
+                if not any(certain[start:end]) and _score(text, start, end, raises) >= MIN_SCORE:
+                    spans.append((start, end, kind))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -44,6 +44,12 @@ def test_checksums_and_context():
     assert kinds("pay to GB82 WEST 1234 5698 7654 32 today") == ["iban"]
     assert kinds("ssn 078-05-1120") == ["id_number"]
     assert kinds("order 078-05-1120") == kinds("078-05-1120") == []
+    assert kinds("call (555) 010-1234 or 555-010-1234") == ["local_phone"] * 2
+    assert kinds("account 0012345678.") == ["account"] and kinds("born 1980-02-29") == ["birth_date"]
+    assert kinds("on 1980-02-29 we sold 0012345678 of (555) 010-1234") == []
+    assert kinds("call account invoice 0012345678") == []
+    # Parts of a certain span are not found again.
+    assert kinds("phone +1 555 010 1234") == ["phone"] and kinds("account 4111111111111111") == ["card"]
 
 
 def test_odd_rows(spark):
