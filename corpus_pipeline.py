@@ -34,12 +34,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(broadcast_if_small(materialize(copies)), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Documents by the hash that decisions on them carry. Their columns travel in one, as
+    they might have names that a stage uses."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct(*docs.columns).alias("own"))
+
+
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that consist of benchmark passages to a twentieth or more."""
     found = decontamination.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    found = materialize(found.where("contaminated").select(F.col("row").alias("_row")).distinct())
-    row = F.xxhash64("doc_id", "text")
-    return docs.withColumn("_row", row).join(broadcast_if_small(found), "_row", "left_anti").drop("_row")
+    found = materialize(found.where("contaminated").select("row").distinct())
+    return _by_row(docs).join(broadcast_if_small(found), "row", "left_anti").select("own.*")
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +60,8 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """The documents that the mix takes, with size, source_size, target, copies (how often to
     read each) and taken (its words times copies). Equal rows are taken equally often."""
     made = ["size", "source_size", "target", "copies", "taken"]
-    mixed = mixing.mix_sources(docs).where("copies > 0").select(F.col("row").alias("_row"), *made)
-    docs = docs.drop(*made).withColumn("_row", F.xxhash64("doc_id", "text"))
-    return docs.join(mixed.dropDuplicates(["_row"]), "_row").drop("_row")
+    mixed = mixing.mix_sources(docs).where("copies > 0").select("row", *made).dropDuplicates(["row"])
+    return _by_row(docs.drop(*made)).join(mixed, "row").select("own.*", *made)
 
 
 STAGES = [
