@@ -15,7 +15,8 @@ def test_stages_take_effect(spark, data_root):
         (9004, first.text, first.lang, "src1", 1), (None, "some words of text", "en", None, 1),
         (9005, f'{first.text[:390]} token = "24be64439e3e49cf46b2d7c90f3602a3d0b907ff"', "en", "src2", 1),
     ]
-    docs = stored.unionByName(spark.createDataFrame(odd, stored.schema)).withColumn("size", F.lit("other"))
+    docs = stored.unionByName(spark.createDataFrame(odd, stored.schema))
+    docs = docs.withColumns({name: F.lit("other") for name in ("size", "row", "own", "_row", "secret_row")})
     sizes = [docs.count()]
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, folder)
