@@ -1,9 +1,8 @@
 """Removal of every long byte string that occurs more than once in a corpus.
 
-Distributed prefix doubling over a sampled suffix array. Positions are ranked by the bytes
-that follow, at growing lengths: 32 bytes, then strings of 188 and 212, then 200. The rank
-of a string is its 64-bit hash, since only equality counts here, and a position whose rank
-is unique leaves at once. Two things keep the ranked positions few: winnowing samples the
+Sampled positions are compared by the bytes that follow, at growing lengths: 32 bytes, then
+strings of 188 and 212, then 200. Only equality counts here, so a string's 64-bit hash stands
+for it and no suffix array is sorted; a position whose string is unique leaves at once. Two things keep the ranked positions few: winnowing samples the
 same anchors from each copy of a string, and where a longer string repeats as a whole, the
 windows inside need no ranks of their own.
 """
