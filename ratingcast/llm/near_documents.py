@@ -5,10 +5,9 @@ apart by their number, and keeps them in the order of the text. So equal sketche
 for texts that need few edits to become equal, not just for texts of the same words. Texts
 that share one of ``SKETCHES`` sketches with a typical document of that sketch are aligned
 with it; runs of matching words must hold 80 % of the shingles of both. Then texts of
-different classes that share a sketch meet. Groups too large for each text to meet all others
-are split by more and more of the next sketches, so the closest texts stay together longest.
-Where such a group still holds several classes, its texts meet by their rarest shingles, of
-which alike texts always share one.
+different classes that share a sketch meet. In groups too large for each text to meet all
+others, texts first meet drawn ones. Where such a group still holds several classes, its texts
+meet by their rarest shingles, of which alike texts always share one.
 
 Equal texts are folded first and classes are components of links, so a large group costs
 one alignment or a few for each different text, never one for each pair.
@@ -16,7 +15,6 @@ one alignment or a few for each different text, never one for each pair.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +31,8 @@ from ratingcast.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
-#: So many others of its group a text is compared with before the group is split.
+#: So many others of its group a text is compared with before rare shingles decide who meets.
 MEETINGS = 16
-#: In so many neighbouring sketches the texts of a group agree, from one split to the next.
-RUNS_OF_SKETCHES = (1, 2, 3, 4, 6, 8)
 #: Bits of the outline that tells clearly different texts apart without their words.
 OUTLINE_BITS = 256
 #: Slots of the table that tells rare shingles from common ones.
@@ -312,7 +308,7 @@ def _merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(merged.select("id", F.coalesce("lower", "component_id").alias("component_id")))
 
 
-def _linked_classes(documents: DataFrame, texts: DataFrame, least: float, sketches: int) -> DataFrame:
+def _linked_classes(documents: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """(id, component_id) of each of the different texts that shares a sketch with another."""
     found = texts.select("id", F.posexplode("sketches").alias("number", "value"))
     shared = found.groupBy("number", "value").agg(F.count("*").alias("n")).where("n > 1")
@@ -329,7 +325,7 @@ def _linked_classes(documents: DataFrame, texts: DataFrame, least: float, sketch
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     words = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
     words = materialize(words.mapInArrow(_word_batches, "id long, words binary"))
-    met = texts.select("id", "sketches", "outline").join(words.select("id").distinct(), "id", "left_semi")
+    met = texts.select("id", "outline").join(words.select("id").distinct(), "id", "left_semi")
     met = materialize(met)
     side = lambda name: met.select(F.col("id").alias(name), F.col("outline").alias(f"outline_{name}"))
     screen = lambda pairs: (
@@ -339,23 +335,13 @@ def _linked_classes(documents: DataFrame, texts: DataFrame, least: float, sketch
     # Links that the typical texts miss.
     classes = met.select("id").join(classes, "id", "left")
     classes = materialize(classes.select("id", F.coalesce("component_id", "id").alias("component_id")))
-    groups = found.select("id", F.col("number").alias("first"), F.xxhash64("number", "value").alias("key"))
-    groups = groups.join(met.select("id", "outline"), "id")
-    large = None
-    for length, longer in itertools.zip_longest(RUNS_OF_SKETCHES, RUNS_OF_SKETCHES[1:]):
-        groups = _across_classes(groups.join(classes, "id"))
-        more = materialize(_links(_meetings(groups, least), words, least))
-        if not more.isEmpty():
-            classes = _merge_classes(classes, more)
-        groups = groups.where(F.col("n") > MEETINGS).select("id", "first", "key", "outline")
-        large = groups.select("id", "key") if large is None else large
-        if longer is None or groups.isEmpty():
-            break
-        # The sketches form a ring, so each can begin a run of any length.
-        following = [F.col("sketches")[(F.col("first") + i) % sketches] for i in range(length, longer)]
-        groups = groups.join(met.select("id", "sketches"), "id")
-        groups = groups.select("id", "outline", "first", F.xxhash64("key", *following).alias("key"))
+    groups = found.select("id", F.xxhash64("number", "value").alias("key")).join(met.select("id", "outline"), "id")
+    groups = _across_classes(groups.join(classes, "id"))
+    more = materialize(_links(_meetings(groups, least), words, least))
+    if not more.isEmpty():
+        classes = _merge_classes(classes, more)
     # Drawn texts may have missed a link in a large group.
+    large = groups.where(F.col("n") > MEETINGS).select("id", "key")
     apart = materialize(_across_classes(large.join(classes, "id")).select("id").distinct())
     if not apart.isEmpty():
         pairs = _meetings_by_rare_shingles(words.join(apart, "id", "left_semi"), classes, least)
@@ -386,7 +372,7 @@ def near_duplicates(
         F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"), F.first("outline").alias("outline")
     )
     with scratch_tables(documents.sparkSession) as keep:
-        classes = keep(_linked_classes(documents, texts, least, sketches))
+        classes = keep(_linked_classes(documents, texts, least))
     texts = texts.select("words_key", "id").join(classes, "id", "left")
     texts = texts.select("words_key", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
