@@ -2,8 +2,9 @@
 
 Labels say that each good document is preferred to each bad one. A document's strength is a
 weighted sum of its features, and the chance that one wins against another grows with the
-difference of their strengths; the weights are learned from such pairs by logistic loss on
-feature differences. The bar that separates good from bad is a quantile of the strengths:
+difference of their strengths; the weights are learned from all such pairs by logistic loss on
+feature differences. The pairs are not listed: a document meets the others by classes of about
+equal strength. The bar that separates good from bad is a quantile of the strengths:
 as many labelled documents lie below as are labelled bad.
 
 The features say how a text looks, not what it says: how often kinds of characters (capital,
@@ -22,12 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingcast.llm import textarrays as ta
+from ratingcast.sources.storage import materialize, scratch_tables
 from ratingcast.sources.tables import read_table
 
-#: At most about so many labelled documents of each label are learned from, chosen by hash.
-SAMPLE_ROWS = 10_000
-#: Each of them meets so many of the other label.
-RIVALS = 10
+#: Classes of strength: so many for each unit, and the number of the last one.
+CLASSES, LAST = 8, 1000
 PENALTY = 1e-3
 #: The score of a document right at the bar.
 BAR = 0.7
@@ -82,65 +82,105 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(over, -500, 500)))
 
 
-def _fit(features: np.ndarray, winner: np.ndarray, loser: np.ndarray, penalty: float) -> np.ndarray:
-    """Weights that minimise the mean logistic loss over the pairs (Newton's method). A few
-    thousand pairs are compared at a time."""
-    weights, chunks = np.zeros(features.shape[1]), range(0, len(winner), 4096)
-    for _ in range(50):
-        slope, curve = penalty * weights, penalty * np.eye(len(weights))
-        for chunk in (slice(i, i + 4096) for i in chunks):
-            differences = features[winner[chunk]] - features[loser[chunk]]
-            lost = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-            slope -= differences.T @ lost / len(winner)
-            curve += (differences * (lost * (1 - lost))[:, None]).T @ differences / len(winner)
+def _rows(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of labelled documents, and for each twice its class of strength, plus its label."""
+    features = np.frombuffer(b"".join(batch["features"].to_pylist()), np.float32).reshape(-1, FEATURES).astype(float)
+    classes = np.clip(np.rint(features @ weights * CLASSES), -LAST, LAST).astype(int) + LAST
+    return features, 2 * classes + batch["quality"].to_numpy()
+
+
+def _class_sums(labelled: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The classes with documents, their numbers of documents and the sums of their features."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            features, classes = _rows(batch, weights)
+            for c in np.unique(classes):
+                mine = features[classes == c]
+                sums[c] = sums.get(c, 0) + np.append(mine.sum(0), len(mine))
+        packed = pa.array([x.tobytes() for x in sums.values()], pa.binary())
+        yield pa.RecordBatch.from_pydict({"class": pa.array(list(sums), pa.int64()), "sums": packed})
+
+    parts = labelled.mapInArrow(scan, "class long, sums binary").toArrow()
+    classes, of = np.unique(parts["class"].to_numpy(), return_inverse=True)
+    sums = np.zeros((len(classes), FEATURES + 1))
+    np.add.at(sums, of, np.array([np.frombuffer(x) for x in parts["sums"].to_pylist()]).reshape(-1, FEATURES + 1))
+    return classes, sums[:, -1], sums[:, :-1]
+
+
+def _moments(labelled: DataFrame, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The sum of products of features, each document times the factor of its class."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES, FEATURES))
+        for batch in batches:
+            features, classes = _rows(batch, weights)
+            total += (features * factors[classes, None]).T @ features
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.tobytes()], pa.binary())})
+
+    parts = labelled.mapInArrow(scan, "total binary").toArrow()["total"].to_pylist()
+    return sum(np.frombuffer(x).reshape(FEATURES, FEATURES) for x in parts)
+
+
+def _fit(labelled: DataFrame, penalty: float) -> np.ndarray:
+    """Weights that minimise the mean logistic loss over all pairs of a good and a bad document
+    (Newton's method). Only sums over documents come to the driver."""
+    weights = np.zeros(FEATURES)
+    for _ in range(30):
+        classes, sizes, sums = _class_sums(labelled, weights)
+        good = classes % 2 == 1
+        strength = sums @ weights / sizes
+        lost = 1 / (1 + np.exp(np.clip(strength[good][:, None] - strength[~good], -500, 500)))
+        pairs = sizes[good].sum() * sizes[~good].sum()
+        # Of each class, the mean chance to lose (good) or win (bad), and how fast it changes.
+        chance, change = np.zeros(len(classes)), np.zeros(len(classes))
+        chance[good], chance[~good] = lost @ sizes[~good], -(sizes[good] @ lost)
+        change[good], change[~good] = (lost * (1 - lost)) @ sizes[~good], sizes[good] @ (lost * (1 - lost))
+        factors = np.zeros(4 * LAST + 2)
+        factors[classes] = change
+        across = sums[good].T @ (lost * (1 - lost)) @ sums[~good]
+        slope = penalty * weights - chance @ sums / pairs
+        curve = penalty * np.eye(FEATURES) + (_moments(labelled, weights, factors) - across - across.T) / pairs
         step = np.linalg.solve(curve, slope)
         weights = weights - step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3 * (1 + np.abs(weights).max()):
             break
     return weights
 
 
-def learn_quality(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, rivals: int = RIVALS
-) -> QualityModel:
+def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """A model from the text of ``documents`` and the quality in ``labels`` (1 or 0; rows with
     others or null are left out), matched by doc_id.
 
-    At most about ``sample_rows`` rows of each label, chosen by a hash of doc_id, are learned
-    from; only they meet the documents, and only their features come to the driver. Without
-    documents of both labels all texts have the same score, at the bar if there are no bad
-    ones, otherwise below.
+    All labelled documents are learned from. Without documents of both labels all texts have
+    the same score, at the bar if there are no bad ones, otherwise below.
     """
     labels = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    counts = {0: 0, 1: 0} | {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
-    share = F.when(F.col("quality") == 1, sample_rows / max(counts[1], 1)).otherwise(sample_rows / max(counts[0], 1))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(labels.where(chance < share)), "doc_id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.pieces(batches):
-            features = text_features(batch["text"]).astype(np.float32)
-            packed = pa.array([x.tobytes() for x in features], pa.binary())
-            yield pa.RecordBatch.from_pydict({"quality": batch["quality"], "features": packed})
-
-    rows = labelled.mapInArrow(scan, "quality int, features binary").toArrow()
-    # In an order of their own, so that the partitioning has no effect.
-    rows = sorted(zip(rows["quality"].to_pylist(), rows["features"].to_pylist()))
-    features = np.array([np.frombuffer(f, np.float32) for _, f in rows], float).reshape(-1, FEATURES)
-    good = np.array([q == 1 for q, _ in rows], bool)
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(FEATURES), 0.0 if good.all() else 5.0)
-    draw = np.random.default_rng(0)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    winner = np.concatenate([np.repeat(better, rivals), draw.choice(better, len(worse) * rivals)])
-    loser = np.concatenate([draw.choice(worse, len(better) * rivals), np.repeat(worse, rivals)])
-    weights = _fit(features, winner, loser, PENALTY)
-    # Each sampled row stands for 1 / share rows of its label.
-    strength, stands_for = features @ weights, np.where(good, max(1, counts[1] / sample_rows), max(1, counts[0] / sample_rows))
-    order = np.argsort(strength)
-    below = np.cumsum(stands_for[order])
-    last = min(int(np.searchsorted(below, stands_for[~good].sum() - 1e-6)), len(order) - 2)
-    return QualityModel(weights, float(strength[order[last : last + 2]].mean()))
+            packed = pa.array([x.tobytes() for x in text_features(batch["text"]).astype(np.float32)], pa.binary())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "features": packed})
+
+    described = documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, features binary")
+    with scratch_tables(documents.sparkSession):
+        labelled = materialize(described.join(labels, "doc_id").select("quality", "features"))
+        counts = {0: 0, 1: 0} | {r.quality: r["count"] for r in labelled.groupBy("quality").count().collect()}
+        if not counts[0] or not counts[1]:
+            return QualityModel(np.zeros(FEATURES), 5.0 if counts[0] else 0.0)
+        weights = _fit(labelled, PENALTY)
+
+        def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"strength": _rows(batch, weights)[0] @ weights})
+
+        found = labelled.mapInArrow(strengths, "strength double")
+        # The bar lies between the last strength that counts as bad and the next one.
+        share = counts[0] / (counts[0] + counts[1])
+        last = found.agg(F.percentile_approx("strength", share, 100_000)).first()[0]
+        following = found.where(F.col("strength") > last).agg(F.min("strength")).first()[0]
+        return QualityModel(weights, last if following is None else (last + following) / 2)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

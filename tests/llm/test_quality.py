@@ -32,3 +32,12 @@ def test_odd_rows(spark):
     nothing = documents.limit(0)
     assert {r.predicted for r in score_quality(documents, learn_quality(nothing, documents)).collect()} == {1}
     assert score_quality(nothing, learn_quality(documents, documents)).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    # The few documents with digits are the only ones that tell about digits.
+    rows = [(i, "Some plain words here." if i % 2 else "SOME ## LOUD ## WORDS", i % 2) for i in range(24_000)]
+    rows += [(i, "123 456 789 " * 3, 0) for i in (30013, 30018, 30028)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    with_all, without = (learn_quality(documents, documents.where(f"doc_id < {end}")) for end in (40_000, 30_000))
+    assert abs(with_all.weights - without.weights).max() > 1e-4
