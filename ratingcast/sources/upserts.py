@@ -40,7 +40,12 @@ class UpsertTable:
         return rows.groupBy(*self.keys).agg(kept).select(*self.keys, "kept.*")
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        rows = self._newest_rows(rows).withColumn("bucket", self._bucket()).repartition(self.buckets, "bucket")
+        # A bucket grows with the table, so several tasks share it.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = max(1, -(-tasks // self.buckets))
+        share = F.pmod(F.xxhash64(*self.keys, F.lit("share")), F.lit(shares))
+        rows = self._newest_rows(rows).withColumn("bucket", self._bucket())
+        rows = rows.repartition(shares * self.buckets, "bucket", share)
         folder = version_folder(os.path.join(self.root, kind), number)
         rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
 

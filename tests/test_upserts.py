@@ -50,3 +50,10 @@ def test_jobs_write_their_tables(spark, small_dir, scratch):
             rows = job(spark, small_dir, output=output).count()
             assert spark.read.parquet(os.path.join(output, name)).count() == rows > 0
             assert spark.read.parquet(os.path.join(output, "quarantine")).count() == rejected(spark, small_dir).count()
+
+
+def test_buckets_are_shared_by_tasks(spark, scratch):
+    table = _table(scratch)
+    table.upsert(spark.range(400).selectExpr("id AS k", "'a' AS part", "0.0D AS v", "1 AS at"), 0)
+    written = [n for _, _, names in os.walk(scratch) for n in names if n.startswith("part-")]
+    assert len(written) > table.buckets
