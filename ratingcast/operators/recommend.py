@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ratingcast.operators.cleaning import CURRENT_RATINGS_SQL
 from ratingcast.operators.factors import FactorModel, dot
-from ratingcast.operators.skew import hot_keys, hot_rows_setting, salted_join
+from ratingcast.operators.skew import hot_keys, hot_rows_setting, key_counts, salted_join
 from ratingcast.operators.stats import user_centered_ratings
 from ratingcast.sources.storage import materialize
 from ratingcast.sources.textfiles import number_lines
@@ -32,6 +32,8 @@ RESIDUE = 1e-12
 SIMILARITY_DECIMALS = 9
 #: So many movies are sent to every task at once; a larger catalogue takes several passes.
 MOVIES_PER_PASS = 100_000
+#: About so many pairs of movies, of one user each, are summed up in one task.
+PAIRS_PER_TASK = 2_000_000
 _USERS_AT_ONCE = 1024
 _MOVIES_AT_ONCE = 2048
 
@@ -80,7 +82,11 @@ def similar_movies(current: DataFrame, k: int = LIST_LENGTH, hot_rows: int | Non
     )
     side = lambda n: rated.select("user_id", F.col("movie_id").alias(f"movie_{n}"), F.col("d").alias(f"d_{n}"))
     hot = hot_keys(rated, "user_id", hot_rows_setting(rated.sparkSession, hot_rows))
-    both = salted_join(side("a"), side("b"), "user_id", F.col("movie_a"), hot).where("movie_a < movie_b")
+    # Pairs grow with the square of a user's ratings, which the size of the input doesn't show.
+    rows = key_counts(rated, "user_id").agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
+    tasks = int(rated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, -(-rows // PAIRS_PER_TASK))
+    both = salted_join(side("a"), side("b"), "user_id", F.col("movie_a"), hot, tasks=tasks).where("movie_a < movie_b")
     pairs = both.groupBy("movie_a", "movie_b").agg(
         F.sum(F.col("d_a") * F.col("d_b")).alias("product"), F.count(F.lit(1)).alias("n_common")
     )

@@ -1,8 +1,11 @@
 """Recommendation lists against brute force; all ratings and vectors are made up for the test."""
 
+import re
+
 import numpy as np
 import pytest
 
+from ratingcast.operators import recommend
 from ratingcast.operators.factors import FactorModel
 from ratingcast.operators.recommend import similar_movies, top_movies
 
@@ -72,3 +75,11 @@ def test_large_catalogue_is_searched_until_nothing_can_win(spark):
     got = top_movies(model, spark.createDataFrame([], "user_id long, movie_id long"), 10).collect()
     best = np.argsort(-(users.astype(float) @ movies.astype(float).T), axis=1)[:, :10]
     assert {(r.user_id, r["rank"]): r.movie_id for r in got} == {(u, k + 1): int(m) for u, row in enumerate(best) for k, m in enumerate(row)}
+
+
+def test_tasks_follow_the_number_of_movie_pairs(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 100)
+    rated = ratings(spark, [(u, m, float((u + m) % 6)) for u in range(20) for m in range(10)])
+    for hot_rows in (5, 1000):
+        plan = recommend.similar_movies(rated, hot_rows=hot_rows)._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"hashpartitioning\(user_id#[^)]*, 20\), REPARTITION_BY_NUM", plan)) == 2
